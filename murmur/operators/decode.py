@@ -38,7 +38,11 @@ def _event_fields(v: Column) -> dict[str, Column]:
 
 
 def failure_reason(topic: Column, value: Column, v: Column) -> Column:
-    """Why a tracking record cannot be decoded, or null when it can."""
+    """Why a tracking record cannot be decoded, or null when it can.
+
+    Field checks come first; only a record that fails one is asked whether it
+    is an object at all, so valid records never pay for that check.
+    """
     ts_bad = ~J.is_integer(v, "timestamp")
     ts_range = ~J.in_timestamp_range(F.variant_get(v, "$['timestamp']", "bigint"))
     text_bad = (
@@ -51,15 +55,15 @@ def failure_reason(topic: Column, value: Column, v: Column) -> Column:
         .when(ts_bad, F.lit("timestamp missing or not an integer"))
         .when(ts_range, F.lit("timestamp out of range"))
     )
+    field_bad = F.when(topic == TEXT_TOPIC, text_bad).when(topic == EVENT_TOPIC, event_bad)
+    not_object = ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     return (
         F.when(value.isNull(), F.lit("null value"))
         .when(F.length(value) == 0, F.lit("empty value"))
         .when(~F.is_valid_utf8(value), F.lit("value is not UTF-8"))
         .when(v.isNull(), F.lit("value is not JSON"))
-        .when(~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
-              F.lit("JSON value is not an object"))
-        .when(topic == TEXT_TOPIC, text_bad)
-        .when(topic == EVENT_TOPIC, event_bad)
+        .when(field_bad.isNotNull() & not_object, F.lit("JSON value is not an object"))
+        .otherwise(field_bad)
     )
 
 
@@ -73,6 +77,55 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(key or RECORD_KEY)
 
 
+def decode_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Decode every tracking record in one parse, before any shuffle.
+
+    Columns: topic, partition, offset, tweet_id, tweet, event_type, ts, reason,
+    value. reason is null for a valid record; value (the raw bytes) is kept only
+    for invalid ones, so a later de-duplication shuffle moves the few decoded
+    columns rather than whole messages. ``carry`` names envelope columns to keep
+    (such as the broker timestamp).
+    """
+    v = F.col("_v")
+    topic = F.col("topic")
+    reason = failure_reason(topic, F.col("value"), v)
+    text = _text_fields(v)
+    event = _event_fields(v)
+    ok = reason.isNull()
+    epoch = F.when(topic == TEXT_TOPIC, text["epoch"]).otherwise(event["epoch"])
+    return (
+        _parse(messages.where(topic.isin(*TRACKING_TOPICS)).select("topic", "partition", "offset", "value", *carry))
+        .select(
+            "topic", "partition", "offset", *carry,
+            F.when(ok & (topic == TEXT_TOPIC), text["tweet_id"]).alias("tweet_id"),
+            F.when(ok & (topic == TEXT_TOPIC), text["tweet"]).alias("tweet"),
+            F.when(ok & (topic == EVENT_TOPIC), event["event_type"]).alias("event_type"),
+            F.when(ok, F.timestamp_seconds(epoch)).alias("ts"),
+            reason.alias("reason"),
+            F.when(~ok, F.col("value")).alias("value"),
+        )
+    )
+
+
+def text_views_of(records: DataFrame) -> DataFrame:
+    """Valid text views of decoded records: partition, offset, tweet_id, tweet, ts."""
+    return records.where((F.col("topic") == TEXT_TOPIC) & F.col("reason").isNull()).select(
+        "partition", "offset", "tweet_id", "tweet", "ts"
+    )
+
+
+def events_of(records: DataFrame) -> DataFrame:
+    """Valid events of decoded records: partition, offset, event_type, ts."""
+    return records.where((F.col("topic") == EVENT_TOPIC) & F.col("reason").isNull()).select(
+        "partition", "offset", "event_type", "ts"
+    )
+
+
+def quarantine_of(records: DataFrame) -> DataFrame:
+    """Invalid records: topic, partition, offset, value, reason."""
+    return records.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
+
+
 def decode_text_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid text views: partition, offset, tweet_id, tweet, ts.
 
