@@ -41,6 +41,9 @@ from murmur.operators.metrics import binary_metrics
 log = logging.getLogger(__name__)
 
 TEXT_COL = "clean"
+# Training rows per task of the optimizer: each L-BFGS iteration is one Spark
+# job, so tiny tasks cost more in scheduling than in arithmetic.
+ROWS_PER_TRAIN_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -110,13 +113,17 @@ def train(corpus: DataFrame, params: TrainParams = TrainParams()) -> TrainResult
     vocabulary, IDF, the optimizer passes and the evaluation.
     """
     prepared = prepare_corpus(corpus, params).persist(StorageLevel.MEMORY_AND_DISK)
+    sides = {r["split"]: r["n"] for r in prepared.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_train = sides.get("train", 0)
+    tasks = max(1, -(-n_train // ROWS_PER_TRAIN_TASK))
     train_df = prepared.where(F.col("split") == "train")
+    if train_df.rdd.getNumPartitions() > tasks:
+        train_df = train_df.coalesce(tasks)
     test_df = prepared.where(F.col("split") == "test")
     model = fit(train_df, params)
     predictions = predict(model, test_df).select("id", "label", "probability", "prediction")
     metrics = binary_metrics(predictions, "label", "probability", "prediction")
-    sides = {r["split"]: r["n"] for r in prepared.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return TrainResult(model, metrics, predictions, sides.get("train", 0), sides.get("test", 0))
+    return TrainResult(model, metrics, predictions, n_train, sides.get("test", 0))
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -10,8 +10,22 @@ from murmur.sources.messages import read_messages
 from murmur.sources.tables import read_corpus, read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has cores.
+
+    A log held in a few large single-row-group files scans in a few tasks, and
+    decoding is the costly per-row step; a round-robin repartition lets every
+    core decode. Inputs of many files (the normal case at scale) already have
+    enough partitions and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(tables_dir, "messages"))
+    return spread(read_messages(spark, table_path(tables_dir, "messages")))
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
