@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from murmur.functions.text import clean_text, label_from_polarity, tokenize
 from murmur.operators import counts, decode, serve
 from murmur.operators.features import filter_corpus
+from murmur.operators.merge import ACCUMULATE, REPLACE, VersionedTable, merge_counts
 from murmur.plans import common
 from murmur.session import new_run_dir, table_path
 from murmur.sources.tables import load_tweet_dimension as _load_dimension
@@ -219,3 +220,63 @@ def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .select("polarity", label_from_polarity("polarity").alias("label"), "n")
     )
+
+
+# Merges into the stored tables -----------------------------------------------
+
+def _merge_into(spark: SparkSession, name: str, base: DataFrame, delta: DataFrame, keys: list[str],
+                mode: str, keep: list[str], batch_id: int = 0) -> DataFrame:
+    """Apply one batch to a versioned copy of a stored table; the batch is
+    applied twice under the same id to show that a replay changes nothing."""
+    store = VersionedTable(spark, new_run_dir(spark, name), base=base)
+
+    def merge(state: DataFrame) -> DataFrame:
+        return merge_counts(state, delta, keys, mode, batch_count="n", keep=keep)
+
+    store.apply(batch_id, merge)
+    store.apply(batch_id, merge)
+    return store.latest()
+
+
+def upsert_popular_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored popular totals plus the log's per-id views, as one replay-safe batch."""
+    delta = tweet_view_totals(spark, tables_dir).withColumnRenamed("views", "n")
+    merged = _merge_into(spark, "popular-accumulate", common.popular(spark, tables_dir), delta,
+                         ["tweet_id"], ACCUMULATE, ["sentiment"])
+    return merged.select("tweet_id", "sentiment", "count")
+
+
+def upsert_event_counts_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored event totals plus the log's per-type events, as one replay-safe batch."""
+    delta = event_totals(spark, tables_dir)
+    merged = _merge_into(spark, "event-counts-accumulate", common.event_counts(spark, tables_dir), delta,
+                         ["event_type"], ACCUMULATE, [])
+    return merged.select("event_type", "count")
+
+
+def merge_popular_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored popular totals with the counts of the log's ids replaced by their views."""
+    delta = tweet_view_totals(spark, tables_dir).withColumnRenamed("views", "n")
+    merged = _merge_into(spark, "popular-replace", common.popular(spark, tables_dir), delta,
+                         ["tweet_id"], REPLACE, ["sentiment"])
+    return merged.select("tweet_id", "sentiment", "count")
+
+
+def serve_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One page snapshot as a single frame with a ``section`` column:
+    'tweets' (all texts by id), 'popular' (top ten with labels) and 'events'
+    (display names and counts, ranked)."""
+    page = serve.serve_snapshot(common.tweets(spark, tables_dir), common.popular(spark, tables_dir),
+                                common.event_counts(spark, tables_dir))
+    tweets = page["tweets"].select(
+        F.lit("tweets").alias("section"), F.lit(None).cast("int").alias("position"), "tweet_id", "tweet",
+        "author", F.lit(None).cast("string").alias("name"), F.lit(None).cast("bigint").alias("count"),
+        F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("profile_picture_url"))
+    popular = page["popular"].select(
+        F.lit("popular").alias("section"), "position", "tweet_id", F.lit(None).cast("string").alias("tweet"),
+        "author", F.lit(None).cast("string").alias("name"), "count", "label", "profile_picture_url")
+    events = page["events"].select(
+        F.lit("events").alias("section"), "position", F.lit(None).cast("bigint").alias("tweet_id"),
+        F.lit(None).cast("string").alias("tweet"), F.lit(None).cast("string").alias("author"), "name", "count",
+        F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("profile_picture_url"))
+    return tweets.unionByName(popular).unionByName(events)
