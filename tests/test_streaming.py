@@ -124,3 +124,40 @@ def test_quarantine_stream_equals_batch(spark, sf001, log_files, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     want = decode.quarantine(common.messages(spark, sf001))
     assert rows(got) == rows(want)
+
+
+@pytest.fixture(scope="module")
+def small_model(spark, sf0001):
+    from murmur.operators import classifier
+
+    corpus = common.corpus(spark, sf0001)
+    return classifier.train(corpus, classifier.TrainParams(max_iter=10)).model
+
+
+def test_tweet_views_stream_equals_batch(spark, sf001, log_files, scratch, small_model):
+    from murmur.operators import classifier
+
+    _, parts = log_files
+    src = os.path.join(scratch, "src")
+    write_batches(src, parts[:3])
+    stored = common.popular(spark, sf001)
+    paths = jobs.StreamPaths(f"{scratch}/job")
+    q, store = jobs.start_tweet_views(spark, _stream(spark, src), stored, small_model, paths, DRAIN)
+    _run(q)
+    write_batches(src, parts[3:], start_index=3)
+    q, store = jobs.start_tweet_views(spark, _stream(spark, src), stored, small_model, paths, DRAIN)
+    _run(q)
+    got = {r.tweet_id: (r.sentiment, r["count"]) for r in jobs.popular_view(store.latest()).collect()}
+
+    views = decode.decode_text_views(common.messages(spark, sf001))
+    per_id = classifier.score_texts(counts.earliest_window_text(views), small_model, "first_text")
+    per_id = {r.tweet_id: (r.views, r.prediction) for r in per_id.collect()}
+    base = {r.tweet_id: (r.sentiment, r["count"]) for r in stored.collect()}
+    want = {}
+    for tid in set(base) | set(per_id):
+        views_n, pred = per_id.get(tid, (0, None))
+        if tid in base:
+            want[tid] = (base[tid][0], (base[tid][1] or 0) + views_n)
+        else:
+            want[tid] = (None if pred is None else pred == 1.0, views_n)
+    assert got == want
