@@ -70,11 +70,16 @@ def failure_reason(topic: Column, value: Column, v: Column) -> Column:
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per record: copies with an equal key collapse to one.
 
-    Copies are byte-identical, so any of them may stay. Spark runs this as a
-    partial (map-side) de-duplication, then one shuffle on the record key, which
-    spreads evenly because offsets are unique within a partition.
+    Copies of a record are byte-identical, so their decoded columns are equal
+    too, and de-duplicating on all columns equals de-duplicating on the key.
+    ``distinct()`` plans a hash aggregate (no aggregate buffers, so string
+    columns do not force a sort-based aggregate) with a map-side partial stage;
+    its shuffle is keyed by columns that include the unique offset, so it
+    spreads evenly.
     """
-    return df.dropDuplicates(key or RECORD_KEY)
+    if key is not None and not set(key) <= set(df.columns):
+        raise ValueError(f"record key {key} not among {df.columns}")
+    return df.distinct()
 
 
 def decode_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -132,32 +137,33 @@ def decode_text_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     Valid means the value is UTF-8 JSON, an object, with an integer tweet_id and
     an integer timestamp (epoch seconds). tweet is the JSON string, else null.
     ts does not depend on the session time zone.
+
+    The validity filter runs after the de-duplication aggregate: its columns
+    are not grouping keys, so Catalyst cannot push it (and a second copy of the
+    JSON parse) down into the scan. Each message is parsed exactly once.
     """
-    v = F.col("_v")
-    f = _text_fields(v)
-    out = (
-        _parse(messages.where(F.col("topic") == TEXT_TOPIC).select("partition", "offset", "value"))
-        .select(
-            "partition", "offset",
-            f["tweet_id"].alias("tweet_id"), f["tweet"].alias("tweet"), f["epoch"].alias("epoch"),
-        )
-        .where(F.col("tweet_id").isNotNull() & J.in_timestamp_range(F.col("epoch")))
-        .select("partition", "offset", "tweet_id", "tweet", F.timestamp_seconds("epoch").alias("ts"))
+    f = _text_fields(F.col("_v"))
+    out = _parse(messages.where(F.col("topic") == TEXT_TOPIC).select("partition", "offset", "value")).select(
+        "partition", "offset", f["tweet_id"].alias("tweet_id"), f["tweet"].alias("tweet"), f["epoch"].alias("epoch")
+    )
+    if dedupe:
+        out = distinct_records(out, ["partition", "offset"])
+    return out.where(F.col("tweet_id").isNotNull() & J.in_timestamp_range(F.col("epoch"))).select(
+        "partition", "offset", "tweet_id", "tweet", F.timestamp_seconds("epoch").alias("ts")
     )
-    return distinct_records(out, ["partition", "offset"]) if dedupe else out
 
 
 def decode_events(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid events: partition, offset, event_type (exactly as sent), ts."""
-    v = F.col("_v")
-    f = _event_fields(v)
-    out = (
-        _parse(messages.where(F.col("topic") == EVENT_TOPIC).select("partition", "offset", "value"))
-        .select("partition", "offset", f["event_type"].alias("event_type"), f["epoch"].alias("epoch"))
-        .where(F.col("event_type").isNotNull() & J.in_timestamp_range(F.col("epoch")))
-        .select("partition", "offset", "event_type", F.timestamp_seconds("epoch").alias("ts"))
+    f = _event_fields(F.col("_v"))
+    out = _parse(messages.where(F.col("topic") == EVENT_TOPIC).select("partition", "offset", "value")).select(
+        "partition", "offset", f["event_type"].alias("event_type"), f["epoch"].alias("epoch")
+    )
+    if dedupe:
+        out = distinct_records(out, ["partition", "offset"])
+    return out.where(F.col("event_type").isNotNull() & J.in_timestamp_range(F.col("epoch"))).select(
+        "partition", "offset", "event_type", F.timestamp_seconds("epoch").alias("ts")
     )
-    return distinct_records(out, ["partition", "offset"]) if dedupe else out
 
 
 def quarantine(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -169,13 +175,13 @@ def quarantine(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     tracked = messages.where(F.col("topic").isin(*TRACKING_TOPICS)).select(
         "topic", "partition", "offset", "value"
     )
-    out = (
-        _parse(tracked)
-        .withColumn("reason", failure_reason(F.col("topic"), F.col("value"), F.col("_v")))
-        .where(F.col("reason").isNotNull())
-        .select("topic", "partition", "offset", "value", "reason")
+    out = _parse(tracked).select(
+        "topic", "partition", "offset", "value",
+        failure_reason(F.col("topic"), F.col("value"), F.col("_v")).alias("reason"),
     )
-    return distinct_records(out) if dedupe else out
+    if dedupe:
+        out = distinct_records(out)
+    return out.where(F.col("reason").isNotNull())
 
 
 def topic_audit(messages: DataFrame) -> DataFrame:

@@ -80,13 +80,17 @@ def vocabulary(docs: DataFrame, size: int = VOCAB_SIZE, tokens: str = "tokens")
     """The ``size`` terms with the highest total count (ties by term):
     term, term_count, doc_count, position.
 
-    Per document the token list is exploded twice, as is (term counts) and
-    de-duplicated (document counts); one union feeds one hash aggregate whose
-    partial stage absorbs frequent terms. The top-k is a bounded heap per task.
+    Each document emits its tokens (term counts) and its distinct tokens
+    (document counts) from one generator, so the corpus is read once; one hash
+    aggregate with a partial stage absorbs frequent terms. The top-k is a
+    bounded heap per task.
     """
-    occurrences = docs.select(F.explode(tokens).alias("term"), F.lit(1).alias("tc"), F.lit(0).alias("dc"))
-    presence = docs.select(F.explode(F.array_distinct(tokens)).alias("term"), F.lit(0).alias("tc"), F.lit(1).alias("dc"))
-    stats = occurrences.unionByName(presence).groupBy("term").agg(
+    # one generator per document: every token once with (1, 0), every distinct token once with (0, 1)
+    pairs = F.concat(
+        F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("tc"), F.lit(0).alias("dc"))),
+        F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tc"), F.lit(1).alias("dc"))),
+    )
+    stats = docs.select(F.inline(pairs)).groupBy("term").agg(
         F.sum("tc").cast("long").alias("term_count"), F.sum("dc").cast("long").alias("doc_count")
     )
     order = [F.col("term_count").desc(), F.col("term").asc()]
