@@ -72,3 +72,23 @@ def earliest_window_text(views: DataFrame, key: str = "tweet_id", width: str = "
         .select(key, "views", F.col("first.window_start").alias("first_window"),
                 F.col("first.tweet").alias("first_text"))
     )
+
+
+def arrival_delays(records: DataFrame, arrival: str = "timestamp", late_after_s: int = 60) -> DataFrame:
+    """Per topic: how late valid records arrive after their event time.
+
+    ``records`` are decoded records carrying the broker arrival time. Delay is
+    arrival minus event time in seconds. The percentiles come from Spark's
+    bounded quantile sketch (percentile_approx), so no topic's delays are ever
+    gathered in one place; counts are exact.
+    """
+    delay = (F.unix_micros(F.col(arrival)) - F.unix_micros(F.col("ts"))) / 1e6
+    valid = records.where(F.col("reason").isNull()).select("topic", delay.alias("delay"))
+    q = F.percentile_approx("delay", [0.5, 0.99], 10_000)
+    return valid.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum((F.col("delay") > late_after_s).cast("long")).alias("n_late"),
+        q.getItem(0).alias("p50_delay_s"),
+        q.getItem(1).alias("p99_delay_s"),
+        F.max("delay").alias("max_delay_s"),
+    )

@@ -280,3 +280,28 @@ def serve_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("tweet"), F.lit(None).cast("string").alias("author"), "name", "count",
         F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("profile_picture_url"))
     return tweets.unionByName(popular).unionByName(events)
+
+
+# Own audits --------------------------------------------------------------------
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tracking topic: valid records, records later than one minute (what a
+    one-minute watermark would drop) and delay percentiles, to choose a watermark."""
+    records = decode.distinct_records(decode.decode_records(common.messages(spark, tables_dir), carry=("timestamp",)))
+    return counts.arrival_delays(records)
+
+
+def author_view_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per author over the whole log: texts of each author in the
+    dimension, texts with views, and total views (authors compared exactly)."""
+    totals = tweet_view_totals(spark, tables_dir)
+    dim = common.tweets(spark, tables_dir).select("tweet_id", "author")
+    return (
+        dim.join(totals, "tweet_id", "left")
+        .groupBy("author")
+        .agg(
+            F.count(F.lit(1)).alias("n_texts"),
+            F.count("views").alias("n_viewed"),
+            F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views"),
+        )
+    )

@@ -290,6 +290,11 @@ SELECT (SELECT count(*) FROM pred) AS n, (SELECT auc FROM auc) AS auc,
        sum(tp) / sum(support) AS weighted_recall
 FROM per_class"""
 
+AUTHOR_VIEW_TOTALS_SQL = "WITH" + _TEXT_VIEWS + """,
+totals AS (SELECT tweet_id, count(*) AS views FROM views GROUP BY tweet_id)
+SELECT d.author, count(*) AS n_texts, count(t.views) AS n_viewed, coalesce(sum(t.views), 0)::BIGINT AS views
+FROM tweets d LEFT JOIN totals t USING (tweet_id) GROUP BY d.author"""
+
 # Name of each job -> the reference SQL stating its result.
 REFERENCE_SQL = {
     "decode_text_views": DECODE_TEXT_VIEWS_SQL,
@@ -324,4 +329,5 @@ REFERENCE_SQL = {
     "term_frequencies": TERM_FREQUENCIES_SQL,
     "tfidf_weights": TFIDF_WEIGHTS_SQL,
     "binary_metrics_fixed_scores": BINARY_METRICS_FIXED_SCORES_SQL,
+    "author_view_totals": AUTHOR_VIEW_TOTALS_SQL,
 }
