@@ -86,3 +86,41 @@ def test_tweet_by_id_missing_gives_no_rows(spark):
                                 "tweet_id bigint, tweet string, author string, profile_picture_url string")
     assert serve.tweet_by_id(dim, 2).count() == 0
     assert serve.tweet_by_id(dim, 1).first().author == "a"
+
+
+def test_partitioned_table_rewrites_only_touched_days(spark, scratch):
+    schema = "window_start timestamp, k string, n bigint"
+    store = VersionedTable(spark, f"{scratch}/days", schema=spark.createDataFrame([], schema).schema,
+                           partition_by=jobs.window_day())
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "ws string, k string, n bigint").select(
+            F.to_timestamp("ws").alias("window_start"), "k", "n")
+
+    def replace(b):
+        return lambda state: merge_counts(state, b, ["window_start", "k"], REPLACE, "n", "n", out_count="n")
+
+    b0 = batch([("2026-03-02 10:00:00", "a", 1), ("2026-03-03 10:00:00", "a", 2)])
+    store.apply(0, replace(b0), b0)
+    b1 = batch([("2026-03-03 10:00:00", "a", 5), ("2026-03-03 11:00:00", "b", 1)])
+    store.apply(1, replace(b1), b1)
+    store.apply(1, replace(b1), b1)
+    assert store.manifest() == {"2026-03-02": 0, "2026-03-03": 1}
+    got = sorted((r.k, r.n) for r in store.latest().collect())
+    assert got == [("a", 1), ("a", 5), ("b", 1)]
+    assert sorted(r.n for r in store.read(before=1).collect()) == [1, 2]
+    # a snapshot without its manifest is not committed
+    spark.createDataFrame([(1,)], "x int").write.mode("overwrite").parquet(store.path(7))
+    assert store.versions() == [0, 1]
+
+
+def test_window_day_ignores_session_zone(spark):
+    df = spark.createDataFrame([(1772409600 - 1,), (1772409600,), (10 ** 12,)], "s bigint").select(
+        F.timestamp_seconds("s").alias("window_start"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        days = [r[0] for r in df.select(jobs.window_day()).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert days == ["2026-03-01", "2026-03-02", "overflow"]
