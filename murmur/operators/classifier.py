@@ -123,6 +123,7 @@ def train(corpus: DataFrame, params: TrainParams = TrainParams()) -> TrainResult
     model = fit(train_df, params)
     predictions = predict(model, test_df).select("id", "label", "probability", "prediction")
     metrics = binary_metrics(predictions, "label", "probability", "prediction")
+    log.info("training rows per side: %s", sides)
     return TrainResult(model, metrics, predictions, n_train, sides.get("test", 0))
 
 

@@ -11,6 +11,7 @@ from murmur.operators.features import filter_corpus
 from murmur.operators.merge import ACCUMULATE, REPLACE, VersionedTable, merge_counts
 from murmur.plans import common
 from murmur.session import new_run_dir, table_path
+from murmur.sources.messages import write_messages
 from murmur.sources.tables import load_tweet_dimension as _load_dimension
 
 
@@ -41,7 +42,7 @@ def topic_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def republish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical re-encoding of every valid record, written to a folder for replay."""
     out = new_run_dir(spark, "republished")
-    decode.republish(common.messages(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    write_messages(decode.republish(common.messages(spark, tables_dir)), out, mode="overwrite")
     return spark.read.parquet(out)
 
 

@@ -49,3 +49,26 @@ def read_messages(
     if max_files_per_trigger is not None:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**opts).format(fmt).load(path)
+
+
+def write_messages(
+    messages: DataFrame,
+    path: str | None = None,
+    *,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    mode: str = "append",
+) -> None:
+    """Publish encoded messages (topic, value[, partition, offset]) as one batch.
+
+    ``fmt='kafka'`` sends each row to its own ``topic`` (options carry the
+    brokers); file formats write the envelope columns to ``path``, the same
+    layout ``read_messages`` reads back.
+    """
+    opts = dict(options or {})
+    if fmt == "kafka":
+        messages.select("topic", "value").write.format("kafka").options(**opts).save()
+        return
+    if path is None:
+        raise ValueError("a path is needed for file sinks")
+    messages.write.mode(mode).options(**opts).format(fmt).save(path)

@@ -101,3 +101,38 @@ def test_republish_round_trip(spark):
     assert a == b and a[0].tweet == "café 😀"
     assert decode.decode_events(again).first().event_type == "x"
     assert b'"tweet":null' in [r.value for r in out.collect() if r.offset == 1 and r.topic == "tracking-tweets"][0]
+
+
+def test_write_and_read_messages_round_trip(spark, scratch):
+    from murmur.sources.messages import read_messages, write_messages
+
+    msgs = _messages(spark, [("tracking-events", 0, 0, '{"event_type":"a","timestamp":1}')])
+    write_messages(msgs, f"{scratch}/out")
+    back = read_messages(spark, f"{scratch}/out")
+    assert [r.value for r in back.collect()] == [r.value for r in msgs.collect()]
+
+
+def test_corpus_csv_reads_with_declared_schema(spark, scratch):
+    from murmur.sources.tables import read_corpus
+
+    # made-up corpus lines, no header; the second has an unparsable polarity
+    path = f"{scratch}/corpus.csv"
+    with open(path, "w") as f:
+        f.write('"0","1","Fri May 30 22:03:48 PDT 2025","NO_QUERY","ann","sad day"\n')
+        f.write('"x","2","Fri May 30 22:03:49 PDT 2025","NO_QUERY","bob","happy, very"\n')
+    rows = read_corpus(spark, path).collect()
+    assert [r.polarity for r in rows] == [0, None]
+    assert rows[1].tweet == "happy, very"
+
+
+def test_memory_debug_sink(spark, scratch):
+    from murmur.sources.messages import read_messages, write_messages
+    from murmur.streaming.jobs import debug_sink
+
+    msgs = _messages(spark, [("tracking-events", 0, 0, '{"event_type":"a","timestamp":1}')])
+    write_messages(msgs, f"{scratch}/in")
+    events = decode.events_of(decode.decode_records(read_messages(spark, f"{scratch}/in", stream=True)))
+    q = debug_sink(events.groupBy("event_type").count(), "complete", "memory", "debug_events",
+                   f"{scratch}/cp", {"availableNow": True})
+    q.awaitTermination()
+    assert [(r.event_type, r["count"]) for r in spark.table("debug_events").collect()] == [("a", 1)]
