@@ -131,7 +131,7 @@ def quarantine_of(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
 
 
-def decode_text_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_text_views(messages: DataFrame, dedupe: bool = True, text: bool = True) -> DataFrame:
     """Valid text views: partition, offset, tweet_id, tweet, ts.
 
     Valid means the value is UTF-8 JSON, an object, with an integer tweet_id and
@@ -141,15 +141,18 @@ def decode_text_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     The validity filter runs after the de-duplication aggregate: its columns
     are not grouping keys, so Catalyst cannot push it (and a second copy of the
     JSON parse) down into the scan. Each message is parsed exactly once.
+    With ``text=False`` the text is neither decoded nor shuffled (the column is
+    left out), for jobs that only count views.
     """
     f = _text_fields(F.col("_v"))
+    cols = [f["tweet_id"].alias("tweet_id")] + ([f["tweet"].alias("tweet")] if text else []) + [f["epoch"].alias("epoch")]
     out = _parse(messages.where(F.col("topic") == TEXT_TOPIC).select("partition", "offset", "value")).select(
-        "partition", "offset", f["tweet_id"].alias("tweet_id"), f["tweet"].alias("tweet"), f["epoch"].alias("epoch")
+        "partition", "offset", *cols
     )
     if dedupe:
         out = distinct_records(out, ["partition", "offset"])
     return out.where(F.col("tweet_id").isNotNull() & J.in_timestamp_range(F.col("epoch"))).select(
-        "partition", "offset", "tweet_id", "tweet", F.timestamp_seconds("epoch").alias("ts")
+        "partition", "offset", "tweet_id", *(["tweet"] if text else []), F.timestamp_seconds("epoch").alias("ts")
     )
 
 

@@ -48,7 +48,7 @@ def republish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_tweet_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct text view with the dimension's text and author (left join)."""
-    views = decode.decode_text_views(common.messages(spark, tables_dir))
+    views = decode.decode_text_views(common.messages(spark, tables_dir), text=False)
     dim = common.tweets(spark, tables_dir).select(
         "tweet_id", F.col("tweet").alias("dim_tweet"), "author"
     )
@@ -79,7 +79,7 @@ def event_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per ten-minute window sliding by five minutes, per text id."""
-    views = decode.decode_text_views(common.messages(spark, tables_dir))
+    views = decode.decode_text_views(common.messages(spark, tables_dir), text=False)
     return counts.window_counts(views, ["tweet_id"], width="10 minutes", slide="5 minutes")
 
 
@@ -91,7 +91,7 @@ def event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tweet_view_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per text id over the whole log (the text sink's delta)."""
-    views = decode.decode_text_views(common.messages(spark, tables_dir))
+    views = decode.decode_text_views(common.messages(spark, tables_dir), text=False)
     return counts.key_totals(views, ["tweet_id"], name="views")
 
 
