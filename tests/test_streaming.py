@@ -161,3 +161,25 @@ def test_tweet_views_stream_equals_batch(spark, sf001, log_files, scratch, small
         else:
             want[tid] = (None if pred is None else pred == 1.0, views_n)
     assert got == want
+
+
+def test_streams_equal_batch_on_out_of_order_log(spark, data_root, scratch, small_model):
+    """The odd-rows log holds copies far from their originals and originals out
+    of arrival order; split into batches, the exact jobs still equal batch."""
+    odd = os.path.join(data_root, "odd")
+    src = os.path.join(scratch, "src")
+    write_batches(src, split_table(os.path.join(odd, "messages.parquet"), 5))
+    q, store = jobs.start_window_counts(spark, _stream(spark, src), "text", jobs.StreamPaths(f"{scratch}/text"),
+                                        trigger=DRAIN, model=small_model)
+    _run(q)
+    from murmur.operators import classifier
+
+    want = classifier.score_texts(
+        counts.window_counts(decode.decode_text_views(common.messages(spark, odd)), ["tweet_id", "tweet"]),
+        small_model, "tweet").drop("probability")
+    assert rows(store.latest()) == rows(want)
+    q, store = jobs.start_event_totals(spark, _stream(spark, src), common.event_counts(spark, odd),
+                                       jobs.StreamPaths(f"{scratch}/events"), DRAIN)
+    _run(q)
+    delta = counts.key_totals(decode.decode_events(common.messages(spark, odd)), ["event_type"])
+    assert rows(store.latest()) == rows(merge_counts(common.event_counts(spark, odd), delta, ["event_type"], ACCUMULATE))
