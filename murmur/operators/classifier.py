@@ -8,7 +8,7 @@ applies it, so training and scoring always agree.
 
 The vocabulary is built in SQL form on the training side (top terms by count,
 ties by term) and handed to the vectorizer, so one input always yields one
-model. It is the only thing brought to the driver, and it is bounded by the
+model. It is the only thing brought to the Spark driver, and it is bounded by the
 vocabulary size.
 """
 

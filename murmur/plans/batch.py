@@ -137,7 +137,7 @@ def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_viewed_id(spark: SparkSession, tables_dir: str) -> int | None:
-    """Id with the most views in the log (ties: smallest id); one row to the driver."""
+    """Id with the most views in the log (ties: smallest id); one row to the Spark driver."""
     top = (
         tweet_view_totals(spark, tables_dir)
         .orderBy(F.col("views").desc(), F.col("tweet_id").asc())

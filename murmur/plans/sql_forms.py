@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch jobs return.
+"""SQL forms (DuckDB dialect) stating what the batch jobs return.
 
 Each constant is one query over views named after the tables (messages,
 corpus, tweets, popular, event_counts). Tests run them on DuckDB and compare
@@ -295,8 +295,8 @@ totals AS (SELECT tweet_id, count(*) AS views FROM views GROUP BY tweet_id)
 SELECT d.author, count(*) AS n_texts, count(t.views) AS n_viewed, coalesce(sum(t.views), 0)::BIGINT AS views
 FROM tweets d LEFT JOIN totals t USING (tweet_id) GROUP BY d.author"""
 
-# Name of each job -> the reference SQL stating its result.
-REFERENCE_SQL = {
+# Name of each job -> the SQL form stating its result.
+SQL_FORMS = {
     "decode_text_views": DECODE_TEXT_VIEWS_SQL,
     "decode_events": DECODE_EVENTS_SQL,
     "topic_record_audit": TOPIC_RECORD_AUDIT_SQL,

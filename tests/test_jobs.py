@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by round trips, brute force and laws."""
+"""Jobs without an SQL form, checked by round trips, brute force and laws."""
 
 import collections
 import os

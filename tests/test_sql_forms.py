@@ -1,4 +1,4 @@
-"""Each batch job against its reference SQL run on DuckDB over the same tables."""
+"""Each batch job against its SQL form run on DuckDB over the same tables."""
 
 import datetime as dt
 import os
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from murmur.plans import batch, models
-from murmur.plans.reference_sql import QUARANTINE_KEYS_SQL, REFERENCE_SQL
+from murmur.plans.sql_forms import QUARANTINE_KEYS_SQL, SQL_FORMS
 
 TABLES = ("messages", "corpus", "tweets", "popular", "event_counts")
 
@@ -60,16 +60,16 @@ def tables(request, data_root):
     return folder, con
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, tables, name):
+@pytest.mark.parametrize("name", sorted(SQL_FORMS))
+def test_job_matches_sql_form(spark, tables, name):
     folder, con = tables
     df = _job(name)(spark, folder)
-    cols, want = duck_rows(con, REFERENCE_SQL[name])
+    cols, want = duck_rows(con, SQL_FORMS[name])
     assert df.columns == cols
     assert spark_rows(df) == want
 
 
-def test_quarantine_keys_match_reference_sql(spark, tables):
+def test_quarantine_keys_match_sql_form(spark, tables):
     folder, con = tables
     got = spark_rows(batch.quarantine_messages(spark, folder).drop("reason"))
     assert got == duck_rows(con, QUARANTINE_KEYS_SQL)[1]
