@@ -124,3 +124,14 @@ def test_window_day_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert days == ["2026-03-01", "2026-03-02", "overflow"]
+
+
+def test_retained_snapshots(spark, scratch):
+    state, batch = _frames(spark)
+    store = VersionedTable(spark, f"{scratch}/kept", base=state, retain=2)
+    for version in range(5):
+        store.apply(version, lambda s: merge_counts(s, batch, ["tweet_id"], ACCUMULATE, keep=["sentiment"]))
+    assert store.versions() == [3, 4]
+    assert {r.tweet_id: r["count"] for r in store.latest().collect()}[9] == 35
+    store.apply(4, lambda s: merge_counts(s, batch, ["tweet_id"], ACCUMULATE, keep=["sentiment"]))
+    assert {r.tweet_id: r["count"] for r in store.latest().collect()}[9] == 35
