@@ -183,3 +183,14 @@ def test_streams_equal_batch_on_out_of_order_log(spark, data_root, scratch, smal
     _run(q)
     delta = counts.key_totals(decode.decode_events(common.messages(spark, odd)), ["event_type"])
     assert rows(store.latest()) == rows(merge_counts(common.event_counts(spark, odd), delta, ["event_type"], ACCUMULATE))
+
+
+def test_compat_profile_replaces_instead_of_adding(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _late_case_files(src)
+    q, store = jobs.start_window_counts(spark, _stream(spark, src), "text", jobs.StreamPaths(f"{scratch}/job"),
+                                        trigger=DRAIN, profile="compat")
+    _run(q)
+    # complete mode re-emits 2, 3, 4 and 5 views for the key; the stored total is 5, not 14
+    assert _by_window(store.latest()) == {"13:54": 4, "14:04": 1}
+    assert sum(r.n for r in store.latest().collect()) == 5
