@@ -14,13 +14,15 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the session has cores.
 
     A log held in a few large single-row-group files scans in a few tasks, and
-    decoding is the costly per-row step; a round-robin repartition lets every
-    core decode. Inputs of many files (the normal case at scale) already have
-    enough partitions and are left alone.
+    decoding is the costly per-row step. Hash-partitioning by the record
+    position (partition, offset) lets every core decode, is deterministic on a
+    retry, and already clusters copies of a record together, so the later
+    de-duplication needs no shuffle of its own. Inputs of many files (the
+    normal case at scale) already have enough partitions and are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "partition", "offset")
     return df
 
 
