@@ -17,16 +17,31 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings a production session should carry; jobs do not force them.
+# Shuffle partitions start high and AQE coalesces them to ~128 MB each, so one
+# setting serves both a small day and the whole history; RocksDB keeps large
+# streaming state (exact window counts, record keys) off the JVM heap, and
+# changelog checkpointing uploads only what changed per micro-batch.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def configure(builder: SparkSession.Builder, overrides: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Apply the recommended settings (then ``overrides``) to a session builder."""
+    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints, stores and models.
 
