@@ -135,3 +135,25 @@ def test_retained_snapshots(spark, scratch):
     assert {r.tweet_id: r["count"] for r in store.latest().collect()}[9] == 35
     store.apply(4, lambda s: merge_counts(s, batch, ["tweet_id"], ACCUMULATE, keep=["sentiment"]))
     assert {r.tweet_id: r["count"] for r in store.latest().collect()}[9] == 35
+
+
+def test_delta_log_folds_compacts_and_replays(spark, scratch):
+    from murmur.operators.merge import DeltaLog
+
+    base = spark.createDataFrame([("a", 1), ("b", None)], "event_type string, count bigint")
+    log = DeltaLog(spark, f"{scratch}/log", base, jobs.fold_event_totals, compact_every=2)
+    assert {r.event_type: r["count"] for r in log.latest().collect()} == {"a": 1, "b": 0}
+
+    def delta(rows):
+        return spark.createDataFrame(rows, "event_type string, count bigint")
+
+    log.append(delta([("a", 2), ("c", 1)]), 0)
+    log.append(delta([("c", 4)]), 1)
+    log.append(delta([("a", 1)]), 2)
+    log.append(delta([("a", 1)]), 2)
+    assert {r.event_type: r["count"] for r in log.latest().collect()} == {"a": 4, "b": 0, "c": 5}
+    assert {r.event_type: r["count"] for r in log.read(before=2).collect()} == {"a": 3, "b": 0, "c": 5}
+    assert {r.event_type: r["count"] for r in log.read(before=1).collect()} == {"a": 3, "b": 0, "c": 1}
+    assert log._committed("c") == [1]
+    log.append(delta([("c", 4)]), 1)
+    assert {r.event_type: r["count"] for r in log.latest().collect()} == {"a": 4, "b": 0, "c": 5}
