@@ -75,3 +75,26 @@ def test_sentiment_label_and_polarity_label(spark):
     assert [r.l for r in rows] == ["positive", "negative", "negative", "negative"]
     assert [r.y for r in rows] == [0.0, 1.0, None, None]
     assert df.select(sentiment_label(F.lit(1.0))).first()[0] == "positive"
+
+
+def test_tokens_match_ml_tokenizer_on_generated_texts(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.ml.feature import Tokenizer
+
+    alphabet = st.sampled_from(list("ab Z\t\n\x0b\f\ré  #@&;"))
+    texts = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.text(alphabet, max_size=12))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    out = Tokenizer(inputCol="t", outputCol="ml").transform(df).select("t", "ml", tokenize("t").alias("sql"))
+    for r in out.collect():
+        if r.t.strip(" \t\n\x0b\f\r") or r.t == "":
+            assert r.ml == r.sql, repr(r.t)
+        else:
+            assert r.sql == [] and r.ml in ([], [""]), repr(r.t)
