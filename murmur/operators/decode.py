@@ -178,9 +178,11 @@ def quarantine(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     tracked = messages.where(F.col("topic").isin(*TRACKING_TOPICS)).select(
         "topic", "partition", "offset", "value"
     )
+    reason = failure_reason(F.col("topic"), F.col("value"), F.col("_v"))
+    # raw bytes travel only for bad records, so the de-duplication shuffle stays narrow
     out = _parse(tracked).select(
-        "topic", "partition", "offset", "value",
-        failure_reason(F.col("topic"), F.col("value"), F.col("_v")).alias("reason"),
+        "topic", "partition", "offset", F.when(reason.isNotNull(), F.col("value")).alias("value"),
+        reason.alias("reason"),
     )
     if dedupe:
         out = distinct_records(out)
