@@ -12,14 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.session import work_dir
+
 AUC_RANGES = 64
 
 
-def exact_auc(df: DataFrame, label: str = "label", score: str = "score", ranges: int = AUC_RANGES) -> DataFrame:
-    """One row: n_pos, n_neg, auc (null when a class is missing)."""
+def exact_auc(df: DataFrame, label: str = "label", score: str = "score", ranges: int = AUC_RANGES,
+              weight: str | None = None) -> DataFrame:
+    """One row: n_pos, n_neg, auc (null when a class is missing).
+
+    ``weight`` names a column of row multiplicities (rows already counted).
+    """
+    w = F.lit(1) if weight is None else F.col(weight)
     per_score = df.groupBy(F.col(score).alias("s")).agg(
-        F.sum((F.col(label) == 1.0).cast("long")).alias("pos"),
-        F.sum((F.col(label) == 0.0).cast("long")).alias("neg"),
+        F.sum(F.when(F.col(label) == 1.0, w).otherwise(0)).cast("long").alias("pos"),
+        F.sum(F.when(F.col(label) == 0.0, w).otherwise(0)).cast("long").alias("neg"),
     )
     fractions = [i / ranges for i in range(1, ranges)]
     cuts_row = per_score.agg(F.percentile_approx("s", fractions, 10_000).alias("q")).first()
@@ -48,13 +55,15 @@ def exact_auc(df: DataFrame, label: str = "label", score: str = "score", ranges:
     )
 
 
-def classification_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def classification_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction",
+                           weight: str | None = None) -> DataFrame:
     """One row: n, accuracy, weighted_precision, weighted_recall.
 
     Per-class precision and recall are weighted by each label's share of rows;
     a class that is never predicted has precision 0.
     """
-    conf = df.groupBy(F.col(label).alias("l"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("c"))
+    w = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    conf = df.groupBy(F.col(label).alias("l"), F.col(prediction).alias("p")).agg(w.alias("c"))
     by_label = conf.groupBy("l").agg(
         F.sum("c").alias("support"), F.sum(F.when(F.col("l") == F.col("p"), F.col("c")).otherwise(0)).alias("tp")
     )
@@ -77,8 +86,19 @@ def classification_metrics(df: DataFrame, label: str = "label", prediction: str
 
 def binary_metrics(df: DataFrame, label: str = "label", score: str = "score",
                    prediction: str = "prediction") -> DataFrame:
-    """One row: n, auc, accuracy, weighted_precision, weighted_recall."""
-    auc = exact_auc(df, label, score).select(F.lit(1).alias("_k"), "auc")
-    cls = classification_metrics(df, label, prediction).withColumn("_k", F.lit(1))
+    """One row: n, auc, accuracy, weighted_precision, weighted_recall.
+
+    The input is read once: rows collapse to counts per (score, label,
+    prediction), that table is checkpointed to the session's shared folder,
+    and both the AUC and the confusion matrix are computed from it.
+    """
+    work_dir(df.sparkSession)
+    cells = (
+        df.groupBy(F.col(score).alias("score"), F.col(label).alias("label"), F.col(prediction).alias("prediction"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .checkpoint()
+    )
+    auc = exact_auc(cells, "label", "score", weight="rows").select(F.lit(1).alias("_k"), "auc")
+    cls = classification_metrics(cells, "label", "prediction", weight="rows").withColumn("_k", F.lit(1))
     # both sides hold exactly one row
     return cls.join(auc, "_k").select("n", "auc", "accuracy", "weighted_precision", "weighted_recall")
