@@ -3,8 +3,9 @@
 A message is one row of the envelope schema (topic, partition, offset, value,
 ...). Copies of one record (equal topic, partition and offset, as a replay after
 a restart produces) count once; a message re-sent under a new offset counts
-again. Decoding happens row by row on the executors before any shuffle, so the
-de-duplication shuffle only carries the few decoded columns.
+again. Decoding happens row by row on the executors before the
+de-duplication shuffle, so that shuffle only carries the few decoded columns
+(and raw bytes for undecodable records only).
 """
 
 from __future__ import annotations
