@@ -19,6 +19,7 @@ def _messages(spark, rows):
     return spark.createDataFrame(data, MESSAGE_SCHEMA)
 
 
+# made-up message values, some deliberately broken (bad JSON, wrong types, invalid UTF-8)
 TEXT_CASES = [
     ('{"tweet_id":1,"tweet":"x","timestamp":1604325221}', (1, "x", 1604325221)),
     ('{"tweet_id":1,"tweet":"x","timestamp":1604325221.7}', None),
@@ -54,6 +55,7 @@ def test_text_view_cases(spark):
 
 
 def test_event_cases_and_exact_types(spark):
+    # made-up event messages, some with deliberately wrong field types
     values = ['{"event_type":"clicked ","timestamp":1}', '{"event_type":"","timestamp":2}',
               '{"event_type":5,"timestamp":1}', '{"event_type":null,"timestamp":1}', '{"timestamp":1}',
               '{"event_type":"x","timestamp":"1"}', '{"event_type":"Clicked","timestamp":3,"path":"/a"}']
