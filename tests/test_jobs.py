@@ -68,6 +68,7 @@ def test_top_popular_with_sentiment_labels(spark, sf001):
 
 
 def test_dimension_load_rejects_bad_rows(spark, scratch):
+    # made-up dimension rows: a repeated key and values over the declared lengths
     good = [(1, "a", "x", None), (2, None, None, "")]
     for bad in ([(1, "a", "x", None), (1, "b", "y", None)], [(3, "é" * 281, "x", None)], [(4, "t", "a" * 31, None)]):
         src = os.path.join(scratch, f"src{len(bad)}{bad[0][0]}.parquet")

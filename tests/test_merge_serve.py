@@ -63,6 +63,7 @@ def test_popular_state_keeps_stored_sentiment_and_earliest_window(spark):
 
 
 def test_top_popular_order_and_orphans(spark):
+    # made-up totals and dimension rows: ties on count, authors differing only in case, a null author
     totals = spark.createDataFrame([(1, 5), (2, 5), (3, 5), (4, 9), (5, None), (6, 5)],
                                    "tweet_id bigint, count bigint").withColumn("sentiment", F.lit(True))
     dim = spark.createDataFrame([(1, "t", "bob", "u1"), (2, "t", "Bob", "u2"), (3, "t", None, None),
