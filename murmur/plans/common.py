@@ -10,28 +10,30 @@ from murmur.sources.messages import read_messages
 from murmur.sources.tables import read_corpus, read_table
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the session has cores.
 
-    A log held in a few large single-row-group files scans in a few tasks, and
-    decoding is the costly per-row step. Hash-partitioning by the record
-    position (partition, offset) lets every core decode, is deterministic on a
-    retry, and already clusters copies of a record together, so the later
-    de-duplication needs no shuffle of its own. Inputs of many files (the
-    normal case at scale) already have enough partitions and are left alone.
+    A table held in a few large single-row-group files scans in a few tasks,
+    while the per-row work after it (JSON decoding, regex cleaning) is the
+    costly part. Hash-partitioning by ``keys`` lets every core do that work,
+    is deterministic on a retry, and already clusters rows the way the next
+    key-based step needs them (record position for de-duplication, corpus id
+    for the split), so that step needs no shuffle of its own. Inputs of many
+    files (the normal case at scale) already have enough partitions and are
+    left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "partition", "offset")
+        return df.repartition(cores, *keys)
     return df
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_messages(spark, table_path(tables_dir, "messages")))
+    return spread(read_messages(spark, table_path(tables_dir, "messages")), "partition", "offset")
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_corpus(spark, table_path(tables_dir, "corpus"))
+    return spread(read_corpus(spark, table_path(tables_dir, "corpus")), "id")
 
 
 def tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
