@@ -14,11 +14,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the session has cores.
 
     A table held in a few large single-row-group files scans in a few tasks,
-    while the per-row work after it (JSON decoding, regex cleaning) is the
-    costly part. Hash-partitioning by ``keys`` lets every core do that work,
+    while the per-row work after it (JSON decoding) is the costly part. Hash-partitioning by ``keys`` lets every core do that work,
     is deterministic on a retry, and already clusters rows the way the next
-    key-based step needs them (record position for de-duplication, corpus id
-    for the split), so that step needs no shuffle of its own. Inputs of many
+    key-based step needs them (record position for de-duplication), so that
+    step needs no shuffle of its own. Inputs of many
     files (the normal case at scale) already have enough partitions and are
     left alone.
     """
@@ -33,7 +32,9 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_corpus(spark, table_path(tables_dir, "corpus")), "id")
+    # not spread: measured, shuffling all six columns costs more than the
+    # cleaning it would parallelize
+    return read_corpus(spark, table_path(tables_dir, "corpus"))
 
 
 def tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
