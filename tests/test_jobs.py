@@ -91,3 +91,15 @@ def test_serve_dashboard_sections(spark, sf001):
                       "events": common.event_counts(spark, sf001).count()}
     labels = {r.label for r in page.where("section = 'popular'").collect()}
     assert labels <= {"positive", "negative"}
+
+
+def test_spread_only_touches_few_partition_scans(spark):
+    from murmur.plans.common import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2).selectExpr("id AS partition", "id AS offset")
+    assert spread(many, "partition", "offset") is many
+    few = spark.range(0, 1000, numPartitions=1).selectExpr("id AS partition", "id AS offset")
+    spread_few = spread(few, "partition", "offset")
+    assert spread_few.rdd.getNumPartitions() == cores
+    assert sorted(r.offset for r in spread_few.collect()) == list(range(1000))
