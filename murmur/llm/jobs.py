@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import bpe, packing, wavelet
+from murmur.llm import bpe, language, packing, repeats, toxicity, wavelet
+from murmur.llm.samples import remainder
 from murmur.session import new_run_dir, table_path
 
 
@@ -44,3 +45,36 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     wavelet.write_token_files(documents(spark, tables_dir), path, tokenizer_file("word_bpe_49k.json"))
     return wavelet.read_token_files(spark, path)
+
+
+def learn_languages(docs: DataFrame) -> language.LanguageModel:
+    """The language model of the documents outside the held-out fifth."""
+    return language.fit(docs.where(remainder("doc_id", 5) != 0))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document with a model that never saw the held-out fifth."""
+    docs = documents(spark, tables_dir)
+    predicted = language.add_language(docs.select("doc_id", "text"), learn_languages(docs))
+    return predicted.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def learn_toxicity(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the labelled documents outside the held-out fifth."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
+    learnable = labels.where(remainder("doc_id", 5) != 0)
+    return toxicity.fit(documents(spark, tables_dir).join(learnable, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model that never saw the labels of the held-out fifth."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    scored = toxicity.add_toxicity(docs, learn_toxicity(spark, tables_dir))
+    return scored.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages that occur in an earlier document and report what is left of each document."""
+    cut = repeats.remove_repeats(documents(spark, tables_dir).select("doc_id", "text"))
+    digest = F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
