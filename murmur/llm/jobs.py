@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import bpe, language, packing, repeats, toxicity, wavelet
+from murmur.llm import bpe, language, minhash, packing, repeats, toxicity, wavelet
 from murmur.llm.samples import remainder
 from murmur.session import new_run_dir, table_path
 
@@ -78,3 +78,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(documents(spark, tables_dir).select("doc_id", "text"))
     digest = F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near-duplicate documents and mark the one of each group that stays."""
+    return minhash.near_duplicates(documents(spark, tables_dir), new_run_dir(spark, "near-duplicates"))
