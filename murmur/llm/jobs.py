@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import bpe, language, minhash, packing, repeats, toxicity, wavelet
+from murmur.llm import bpe, hamming, language, minhash, packing, repeats, toxicity, wavelet, winnowing
 from murmur.llm.samples import remainder
 from murmur.session import new_run_dir, table_path
 
@@ -83,3 +83,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near-duplicate documents and mark the one of each group that stays."""
     return minhash.near_duplicates(documents(spark, tables_dir), new_run_dir(spark, "near-duplicates"))
+
+
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and show how like it is to an edited copy and to its neighbour."""
+    return winnowing.compare_with_edits(documents(spark, tables_dir), new_run_dir(spark, "fingerprints"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest binary codes, over all vectors, for every vector whose id is divisible by 20."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    codes = vectors.select(F.col("vec_id").alias("id"), hamming.sign_code(F.col("embedding")).alias("code"))
+    return hamming.nearest_codes(codes, codes.where("id % 20 = 0"))
