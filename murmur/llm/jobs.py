@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import bpe, hamming, language, minhash, packing, repeats, toxicity, wavelet, winnowing
+from murmur.llm import bpe, hamming, language, minhash, packing, repeats, scoring, toxicity, wavelet, winnowing
 from murmur.llm.samples import remainder
 from murmur.session import new_run_dir, table_path
 
@@ -95,3 +95,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
     codes = vectors.select(F.col("vec_id").alias("id"), hamming.sign_code(F.col("embedding")).alias("code"))
     return hamming.nearest_codes(codes, codes.where("id % 20 = 0"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with models that learned from all but the held-out tenth."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    learnable = docs.where(remainder("doc_id", 10) != 0)
+    scored = scoring.score_texts(docs, learnable, new_run_dir(spark, "language-model"))
+    return scored.withColumn("held_out", remainder("doc_id", 10) == 0)
