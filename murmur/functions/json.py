@@ -18,9 +18,20 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 MAX_EPOCH_SECOND = 9_223_372_036_854
 
 
-def parse_value(value: Column) -> Column:
-    """Binary message value -> Variant, or null for null, invalid UTF-8 or bad JSON."""
-    return F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
+# Stands after the value while it is parsed; text left over after the value keeps it from its place.
+END_OF_VALUE = "end of value"
+
+
+def parse_wrapped(value: Column) -> Column:
+    """Binary message value -> Variant list of the value and ``END_OF_VALUE``; null for null, invalid UTF-8 or bad JSON."""
+    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_OF_VALUE}"]'))
+    return F.when(F.is_valid_utf8(value), F.try_parse_json(wrapped))
+
+
+def unwrap(parsed: Column) -> Column:
+    """The value of a wrapped list, or null when anything but blanks follows it in the message."""
+    ended = F.try_variant_get(parsed, "$[1]", "string") == END_OF_VALUE
+    return F.when(ended, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:

@@ -67,6 +67,7 @@ class TrainResult:
     predictions: DataFrame
     n_train: int
     n_test: int
+    prepared: DataFrame  # cached for metrics and predictions; unpersist it once they are read
 
 
 def prepare_corpus(corpus: DataFrame, params: TrainParams = TrainParams()) -> DataFrame:
@@ -124,7 +125,7 @@ def train(corpus: DataFrame, params: TrainParams = TrainParams()) -> TrainResult
     predictions = predict(model, test_df).select("id", "label", "probability", "prediction")
     metrics = binary_metrics(predictions, "label", "probability", "prediction")
     log.info("training rows per side: %s", sides)
-    return TrainResult(model, metrics, predictions, n_train, sides.get("test", 0))
+    return TrainResult(model, metrics, predictions, n_train, sides.get("test", 0), prepared)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -153,6 +154,7 @@ def load_or_train(spark: SparkSession, path: str, corpus: DataFrame,
     log.info("no sentiment model at %s; training one", path)
     result = train(corpus, params)
     save_model(result.model, path)
+    result.prepared.unpersist()
     return result.model
 
 

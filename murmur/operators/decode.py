@@ -20,7 +20,18 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def _parse(df: DataFrame) -> DataFrame:
-    return df.withColumn("_v", J.parse_value(F.col("value")))
+    """Add the parsed value; later steps read its fields and never parse again."""
+    return df.withColumn("_parsed", J.parse_wrapped(F.col("value"))).withColumn("_v", J.unwrap(F.col("_parsed")))
+
+
+def _typed(parsed: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Columns ``keep`` and the computed ``fields`` of each row.
+
+    The fields come out of ``inline``, which filters cannot cross. A filter on them
+    therefore reads the finished values instead of taking a copy of the JSON parse
+    down to the scan.
+    """
+    return parsed.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))))
 
 
 def _text_fields(v: Column) -> dict[str, Column]:
@@ -99,18 +110,17 @@ def decode_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     event = _event_fields(v)
     ok = reason.isNull()
     epoch = F.when(topic == TEXT_TOPIC, text["epoch"]).otherwise(event["epoch"])
-    return (
+    parsed = (
         _parse(messages.where(topic.isin(*TRACKING_TOPICS)).select("topic", "partition", "offset", "value", *carry))
-        .select(
-            "topic", "partition", "offset", *carry,
-            F.when(ok & (topic == TEXT_TOPIC), text["tweet_id"]).alias("tweet_id"),
-            F.when(ok & (topic == TEXT_TOPIC), text["tweet"]).alias("tweet"),
-            F.when(ok & (topic == EVENT_TOPIC), event["event_type"]).alias("event_type"),
-            F.when(ok, F.timestamp_seconds(epoch)).alias("ts"),
-            reason.alias("reason"),
-            F.when(~ok, F.col("value")).alias("value"),
-        )
     )
+    return _typed(parsed, ["topic", "partition", "offset", *carry], {
+        "tweet_id": F.when(ok & (topic == TEXT_TOPIC), text["tweet_id"]),
+        "tweet": F.when(ok & (topic == TEXT_TOPIC), text["tweet"]),
+        "event_type": F.when(ok & (topic == EVENT_TOPIC), event["event_type"]),
+        "ts": F.when(ok, F.timestamp_seconds(epoch)),
+        "reason": reason,
+        "value": F.when(~ok, F.col("value")),
+    })
 
 
 def text_views_of(records: DataFrame) -> DataFrame:
@@ -132,62 +142,54 @@ def quarantine_of(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
 
 
-def decode_text_views(messages: DataFrame, dedupe: bool = True, text: bool = True) -> DataFrame:
+def decode_text_views(
+    messages: DataFrame, dedupe: bool = True, text: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Valid text views: partition, offset, tweet_id, tweet, ts.
 
-    Valid means the value is UTF-8 JSON, an object, with an integer tweet_id and
-    an integer timestamp (epoch seconds). tweet is the JSON string, else null.
-    ts does not depend on the session time zone.
+    Valid means the value is UTF-8 JSON, one object and nothing after it, with an
+    integer tweet_id and an integer timestamp (epoch seconds). tweet is the JSON
+    string, else null. ts does not depend on the session time zone.
 
-    The validity filter runs after the de-duplication aggregate: its columns
-    are not grouping keys, so Catalyst cannot push it (and a second copy of the
-    JSON parse) down into the scan. Each message is parsed exactly once.
-    With ``text=False`` the text is neither decoded nor shuffled (the column is
-    left out), for jobs that only count views.
+    Each message is parsed once, and invalid ones leave before the de-duplication
+    shuffle. With ``text=False`` the text is neither decoded nor shuffled (the column
+    is left out), for jobs that only count views. ``carry`` names envelope columns to keep.
     """
-    f = _text_fields(F.col("_v"))
-    cols = [f["tweet_id"].alias("tweet_id")] + ([f["tweet"].alias("tweet")] if text else []) + [f["epoch"].alias("epoch")]
-    out = _parse(messages.where(F.col("topic") == TEXT_TOPIC).select("partition", "offset", "value")).select(
-        "partition", "offset", *cols
-    )
+    fields = _text_fields(F.col("_v"))
+    if not text:
+        del fields["tweet"]
+    parsed = _parse(messages.where(F.col("topic") == TEXT_TOPIC).select("partition", "offset", *carry, "value"))
+    out = _typed(parsed, ["partition", "offset", *carry], fields)
+    out = out.where(F.col("tweet_id").isNotNull() & J.in_timestamp_range(F.col("epoch")))
     if dedupe:
         out = distinct_records(out, ["partition", "offset"])
-    return out.where(F.col("tweet_id").isNotNull() & J.in_timestamp_range(F.col("epoch"))).select(
-        "partition", "offset", "tweet_id", *(["tweet"] if text else []), F.timestamp_seconds("epoch").alias("ts")
+    return out.select(
+        "partition", "offset", *carry, "tweet_id", *(["tweet"] if text else []), F.timestamp_seconds("epoch").alias("ts")
     )
 
 
 def decode_events(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid events: partition, offset, event_type (exactly as sent), ts."""
-    f = _event_fields(F.col("_v"))
-    out = _parse(messages.where(F.col("topic") == EVENT_TOPIC).select("partition", "offset", "value")).select(
-        "partition", "offset", f["event_type"].alias("event_type"), f["epoch"].alias("epoch")
-    )
+    parsed = _parse(messages.where(F.col("topic") == EVENT_TOPIC).select("partition", "offset", "value"))
+    out = _typed(parsed, ["partition", "offset"], _event_fields(F.col("_v")))
+    out = out.where(F.col("event_type").isNotNull() & J.in_timestamp_range(F.col("epoch")))
     if dedupe:
         out = distinct_records(out, ["partition", "offset"])
-    return out.where(F.col("event_type").isNotNull() & J.in_timestamp_range(F.col("epoch"))).select(
-        "partition", "offset", "event_type", F.timestamp_seconds("epoch").alias("ts")
-    )
+    return out.select("partition", "offset", "event_type", F.timestamp_seconds("epoch").alias("ts"))
 
 
 def quarantine(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Tracking records that cannot be decoded: topic, partition, offset, value, reason.
 
     Other topics are ignored. Every distinct tracking record is either a valid
-    text view, a valid event, or a row here.
+    text view, a valid event, or a row here. Only bad records reach the
+    de-duplication shuffle.
     """
-    tracked = messages.where(F.col("topic").isin(*TRACKING_TOPICS)).select(
-        "topic", "partition", "offset", "value"
-    )
+    tracked = messages.where(F.col("topic").isin(*TRACKING_TOPICS)).select("topic", "partition", "offset", "value")
     reason = failure_reason(F.col("topic"), F.col("value"), F.col("_v"))
-    # raw bytes travel only for bad records, so the de-duplication shuffle stays narrow
-    out = _parse(tracked).select(
-        "topic", "partition", "offset", F.when(reason.isNotNull(), F.col("value")).alias("value"),
-        reason.alias("reason"),
-    )
-    if dedupe:
-        out = distinct_records(out)
-    return out.where(F.col("reason").isNotNull())
+    out = _typed(_parse(tracked), ["topic", "partition", "offset", "value"], {"reason": reason})
+    out = out.where(F.col("reason").isNotNull())
+    return distinct_records(out) if dedupe else out
 
 
 def topic_audit(messages: DataFrame) -> DataFrame:

@@ -136,24 +136,11 @@ def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serve.sentiment_labels(common.popular(spark, tables_dir))
 
 
-def most_viewed_id(spark: SparkSession, tables_dir: str) -> int | None:
-    """Id with the most views in the log (ties: smallest id); one row to the Spark driver."""
-    top = (
-        tweet_view_totals(spark, tables_dir)
-        .orderBy(F.col("views").desc(), F.col("tweet_id").asc())
-        .limit(1)
-        .collect()
-    )
-    return top[0]["tweet_id"] if top else None
-
-
 def tweet_by_id(spark: SparkSession, tables_dir: str, tweet_id: int | None = None) -> DataFrame:
-    """Dimension row of one id; by default the id the log views most."""
-    if tweet_id is None:
-        tweet_id = most_viewed_id(spark, tables_dir)
+    """Dimension row of one id; by default the smallest id of the dimension."""
     tweets = common.tweets(spark, tables_dir)
     if tweet_id is None:
-        return tweets.select("tweet_id", "tweet", "author").limit(0)
+        tweet_id = tweets.agg(F.min("tweet_id")).first()[0]
     return serve.tweet_by_id(tweets, tweet_id)
 
 

@@ -148,8 +148,10 @@ def score_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of the fitted model and of its saved-and-loaded copy."""
-    model = sentiment_model(spark, tables_dir)
+    """Predictions of a freshly fitted model and of its saved-and-loaded copy."""
+    result = classifier.train(common.corpus(spark, tables_dir), PARAMS)
+    result.prepared.unpersist()
+    model = result.model
     path = new_run_dir(spark, "model-copy")
     classifier.save_model(model, path)
     loaded = classifier.load_model(path)

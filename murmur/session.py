@@ -43,27 +43,23 @@ def configure(builder: SparkSession.Builder, overrides: dict[str, str] | None =
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints, stores and models.
+    """Return the shared folder for checkpoints, stores and models, the same one for a whole session.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder). A local
-    session without either gets a new folder under the system temp dir; a cluster
+    This is ``spark.checkpoint.dir``, or else the context's checkpoint folder. A local
+    session without either gets one new folder under the system temp dir; a cluster
     session without one is an error, because a machine-local folder would not
     survive the loss of an executor.
     """
+    context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not path and not context._jsc.sc().getCheckpointDir().isDefined():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running jobs on a cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="murmur-work-"))
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            path = jdir.get()
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError(
-                f"set {CHECKPOINT_DIR_KEY} to a shared folder before running jobs on a cluster"
-            )
-        path = tempfile.mkdtemp(prefix="murmur-work-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
+        path = context._jsc.sc().getCheckpointDir().get()
+    elif not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 

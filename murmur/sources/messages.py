@@ -30,19 +30,21 @@ def read_messages(
 
     ``fmt='kafka'`` subscribes to ``topics`` (options carry the brokers and the
     starting offsets); ``path`` is then unused. File formats read ``path``, which
-    may be one file or a folder of files; a stream always watches a folder, and a
-    single file is watched through a glob filter on its folder.
+    may be one file or a folder of files; a stream watches the folder, or a single
+    file through a glob filter on its folder. A Kafka stream without a checkpoint
+    starts with the earliest messages unless ``options`` say otherwise.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("subscribe", ",".join(topics))
+        opts.setdefault("startingOffsets", "earliest")
         reader = spark.readStream if stream else spark.read
         return reader.format("kafka").options(**opts).load()
     if path is None:
         raise ValueError("a path is needed for file sources")
     if not stream:
         return spark.read.schema(MESSAGE_SCHEMA).options(**opts).format(fmt).load(path)
-    if os.path.splitext(path)[1] and not path.endswith("/"):
+    if _is_single_file(spark, path):
         folder, name = os.path.split(path)
         opts.setdefault("pathGlobFilter", name)
         path = folder
@@ -51,6 +53,13 @@ def read_messages(
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**opts).format(fmt).load(path)
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """Ask the path's own file system; names tell nothing, as Spark writes folders called ``x.parquet``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isFile()
+
+
 def write_messages(
     messages: DataFrame,
     path: str | None = None,

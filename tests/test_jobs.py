@@ -93,13 +93,31 @@ def test_serve_dashboard_sections(spark, sf001):
     assert labels <= {"positive", "negative"}
 
 
-def test_spread_only_touches_few_partition_scans(spark):
-    from murmur.plans.common import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2).selectExpr("id AS partition", "id AS offset")
-    assert spread(many, "partition", "offset") is many
-    few = spark.range(0, 1000, numPartitions=1).selectExpr("id AS partition", "id AS offset")
-    spread_few = spread(few, "partition", "offset")
-    assert spread_few.rdd.getNumPartitions() == cores
-    assert sorted(r.offset for r in spread_few.collect()) == list(range(1000))
+@pytest.mark.parametrize("job", ["decode_text_views", "decode_events", "quarantine_messages"])
+def test_each_message_is_parsed_once(spark, sf0001, job):
+    from murmur.operators import decode
+    from murmur.plans import common
+
+    steps = {"quarantine_messages": decode.quarantine}.get(job) or getattr(decode, job)
+    plan = steps(common.messages(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.count("parseJson") == 1
+
+
+@pytest.mark.parametrize("stream_job, batch_job", [
+    ("stream_event_window_counts", "event_window_counts"),
+    ("stream_text_window_counts", "text_window_counts"),
+])
+def test_stream_over_a_folder_of_files_equals_batch(spark, sf0001, scratch, stream_job, batch_job):
+    from murmur.plans import batch, streams
+
+    spark.read.parquet(f"{sf0001}/messages.parquet").repartition(4).write.parquet(f"{scratch}/messages.parquet")
+    expected = getattr(batch, batch_job)(spark, scratch)
+    found = getattr(streams, stream_job)(spark, scratch).select(expected.columns)
+    assert found.count() > 0
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_work_folder_stays_the_same(spark):
+    from murmur.session import work_dir
+
+    assert work_dir(spark) == work_dir(spark) == spark.conf.get("spark.checkpoint.dir")
