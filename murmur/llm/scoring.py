@@ -99,7 +99,7 @@ class Corpus:
 
     def units(self, places: np.ndarray) -> np.ndarray:
         """The unit of each word: its rank if that is low enough, else its class."""
-        classes = np.where(places < 0, -1 - places, self.endings[places]) + OWN_UNITS
+        classes = np.where(places < 0, -1 - places, self.endings[np.maximum(places, 0)]) + OWN_UNITS
         return np.where((places >= 0) & (places < OWN_UNITS), places, classes)
 
 
