@@ -5,15 +5,14 @@ the start. Of the others, bands of minima propose candidate pairs; the low bits
 packed into a short signature, estimate a pair's similarity with chance matches taken out; and
 pairs whose estimate is near enough are confirmed on their full sets.
 
-Buckets of a band can be huge, so their pairs are never listed as a whole: members are compared
-with near neighbours in the bucket first, and with farther ones only while a bucket still holds
-more than one component.
+Buckets of a band can be huge, so their pairs are never listed: members are compared with their
+next neighbours in a bucket first. Where a bucket then still holds several components, members
+outside its largest one are held against the whole bucket, block by block inside the tasks, and
+only the links that join components leave a task.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -26,7 +25,8 @@ SIMILAR_PERCENT = 80
 BANDS, BAND_ROWS, LOW_BITS = 24, 4, 4  # a pair at 80 % shares no band once in 300,000 times
 HASHES = BANDS * BAND_ROWS
 ESTIMATE_MARGIN = 0.2  # five standard deviations of the estimate at 80 %
-WIDEN = 4
+REACH = 3
+BLOCK_SHINGLES = 1_000_000  # 8 MB of hashes
 
 _draw = np.random.default_rng(11)
 FACTORS = (_draw.integers(0, 1 << 31, (HASHES, 1)) * 2 + 1).astype(np.uint32)
@@ -94,25 +94,67 @@ def sign(docs: DataFrame) -> DataFrame:
 
 
 def bucket_members(classes: DataFrame) -> DataFrame:
-    """Rows (bucket, doc, place) of all buckets with two members at least."""
-    rows = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"))
+    """Rows (bucket, doc, n_shingles, following) of all buckets with two members at least."""
+    rows = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"), "n_shingles")
     ordered = Window.partitionBy("bucket").orderBy("doc")
-    placed = rows.select("*", F.row_number().over(ordered).alias("place"), F.lead("doc").over(ordered).alias("next"))
-    return placed.where("place > 1 OR next IS NOT NULL").drop("next")
+    following = F.array_compact(F.array(*[F.lead("doc", k).over(ordered) for k in range(1, REACH + 1)]))
+    placed = rows.select("*", F.lag("doc").over(ordered).alias("before"), following.alias("following"))
+    return placed.where("before IS NOT NULL OR size(following) > 0").drop("before")
+
 
+def join_components(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join the components of each bucket; members have a column component.
 
-def neighbours(members: DataFrame, reach: int) -> DataFrame:
-    """Pairs of different components at ``reach`` to ``WIDEN * reach - 1`` places from each other in a bucket."""
-    block = (F.col("place") / (WIDEN * reach)).cast("long")
-    left = members.select("bucket", block.alias("block"), *[F.col(c).alias(f"{c}_a") for c in ("doc", "place", "component")])
-    right = members.select(
+    Members outside the largest component of a bucket are asked, and all are held against them. Both sides
+    are cut into blocks of about ``BLOCK_SHINGLES``, and each block of one side meets each of the other.
+    """
+    weight = F.struct(F.sum("n_shingles").alias("weight"), "component")
+    buckets = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), weight.alias("part"))
+    buckets = buckets.groupBy("bucket").agg(F.max("part").alias("main"), F.sum("part.weight").alias("weight"), F.sum("n").alias("n"))
+    mixed = buckets.where((F.col("weight") > F.col("main.weight")) & (F.col("n") > REACH + 1)).select(
         "bucket",
-        F.explode(F.array(block, block - 1)).alias("block"),
-        *[F.col(c).alias(f"{c}_b") for c in ("doc", "place", "component")],
+        F.col("main.component").alias("main"),
+        F.ceil(F.col("weight") / BLOCK_SHINGLES).alias("blocks"),
+        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_SHINGLES).alias("asked_blocks"),
     )
-    near = (F.col("place_b") - F.col("place_a")).between(reach, WIDEN * reach - 1)
-    pairs = left.join(right, ["bucket", "block"]).where(near & (F.col("component_a") != F.col("component_b")))
-    return pairs.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
+    rows = members.drop("following").join(mixed, "bucket")
+    asked, draw = F.col("component") != F.col("main"), F.xxhash64("doc")
+    own, own_asked = F.pmod(draw, "blocks"), F.pmod(draw, "asked_blocks")
+    held_in = F.transform(F.sequence(F.lit(0), F.col("asked_blocks") - 1), lambda k: F.struct(k.alias("x"), own.alias("y")))
+    asked_in = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(own_asked.alias("x"), k.alias("y")))
+    cells = F.when(asked, F.array_union(held_in, asked_in)).otherwise(held_in)
+    dealt = rows.select("bucket", "doc", "component", asked.alias("asked"), own_asked.alias("own"), F.explode(cells).alias("cell"))
+    dealt = dealt.withColumn("asked", F.col("asked") & (F.col("cell.x") == F.col("own"))).drop("own")
+    return (
+        dealt.join(sets.withColumnRenamed("doc_id", "doc"), "doc").groupBy("bucket", "cell").applyInPandas(links_of_block, "a long, b long").distinct()
+    )
+
+
+def links_of_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Compare the asked rows with all rows of a block until each one's component is settled."""
+    docs, component = rows["doc"].to_numpy(), rows["component"].to_numpy().copy()
+    signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+    sizes = rows["shingles"].map(len).to_numpy() // 8
+    ends = np.cumsum(sizes)
+    values, places = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint64), return_inverse=True)
+    marked, links = np.zeros(len(values), bool), []
+    for row in np.flatnonzero(rows["asked"]):
+        others = component != component[row]
+        if not (others & may_be_similar(signatures, signatures[row])).any():
+            continue
+        own = places[ends[row] - sizes[row] : ends[row]]
+        marked[own] = True
+        common = np.add.reduceat(marked[places], ends - sizes, dtype=np.int64)
+        marked[own] = False
+        linked = others & (100 * common >= SIMILAR_PERCENT * (sizes + sizes[row] - common))
+        joined, first = np.unique(component[linked], return_index=True)
+        links += [(docs[row], other) for other in docs[linked][first]]
+        component[np.isin(component, joined)] = component[row]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def may_be_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return estimate_similarity(left, right) >= SIMILAR_PERCENT / 100 - ESTIMATE_MARGIN
 
 
 def confirm(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -120,7 +162,7 @@ def confirm(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
 
     def likely(left: pd.Series, right: pd.Series) -> pd.Series:
         both = [np.frombuffer(b"".join(side), np.uint8).reshape(len(side), -1) for side in (left, right)]
-        return pd.Series(estimate_similarity(*both) >= SIMILAR_PERCENT / 100 - ESTIMATE_MARGIN)
+        return pd.Series(may_be_similar(*both))
 
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
@@ -150,30 +192,21 @@ def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("first")), f"{path}/equal")
     classes = filled.join(equal.select("set_key", F.col("first").alias("doc_id")), ["set_key", "doc_id"])
-    classes = stored(classes.select("doc_id", "bands", "signature").dropDuplicates(["doc_id"]), f"{path}/classes")
+    classes = stored(classes.select("doc_id", "n_shingles", "bands", "signature").dropDuplicates(["doc_id"]), f"{path}/classes")
     members = stored(bucket_members(classes), f"{path}/members")
 
     pack = F.pandas_udf(lambda texts: pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object), "binary")
-    involved = members.select(F.col("doc").alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(involved, "doc_id", "left_semi")
-    sets = stored(texts.select("doc_id", pack("text").alias("shingles")).dropDuplicates(["doc_id"]), f"{path}/sets")
-
-    stars = docs.sparkSession.createDataFrame([], "a long, b long")
-    for step in count():
-        reach = WIDEN**step
-        labels = stars.select(F.col("a").alias("doc"), F.col("b").alias("root"))
-        labelled = members.join(labels, "doc", "left").withColumn("component", F.coalesce("root", "doc")).drop("root")
-        mixed = labelled.groupBy("bucket").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"), F.max("place").alias("size")
-        )
-        mixed = mixed.where((F.col("least") != F.col("most")) & (F.col("size") > reach)).select("bucket")
-        members = stored(labelled.join(mixed, "bucket", "left_semi").select("bucket", "doc", "place", "component"), f"{path}/open-{step}")
-        if members.isEmpty():
-            break
-        links = stored(confirm(neighbours(members, reach), classes, sets), f"{path}/links-{step}")
-        members = members.drop("component")
-        if not links.isEmpty():
-            stars = connect(stars.union(links), f"{path}/stars-{step}")
+    involved = classes.join(members.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(involved, "doc_id")
+    sets = texts.select("doc_id", "signature", pack("text").alias("shingles")).dropDuplicates(["doc_id"])
+    sets = stored(sets, f"{path}/sets")
+
+    pairs = members.select(F.col("doc").alias("a"), F.explode("following").alias("b")).distinct()
+    stars = connect(stored(confirm(pairs, classes, sets), f"{path}/near-links"), f"{path}/near")
+    labels = stars.select(F.col("a").alias("doc"), F.col("b").alias("root"))
+    labelled = members.join(labels, "doc", "left").withColumn("component", F.coalesce("root", "doc")).drop("root")
+    links = stored(join_components(labelled, sets), f"{path}/far-links")
+    stars = connect(stars.union(links), f"{path}/all")
 
     roots = equal.join(stars.toDF("first", "root"), "first", "left").select("set_key", F.coalesce("root", "first").alias("root"))
     result = signed.join(roots, "set_key", "left")

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from murmur.llm import hamming, language, minhash, scoring, toxicity
@@ -86,6 +87,26 @@ def test_components_equal_brute_force(spark):
     assert [r["kept"] for r in found] == [k == r for k, r in enumerate(root)]
 
 
+@pytest.mark.parametrize("block", [500, 1_000_000])
+def test_large_families_are_joined_completely(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block)
+    random.seed(8)
+    # copies of one text with several words changed: about half of the pairs are linked
+    base = [f"w{k}" for k in range(80)]
+    texts = [" ".join(random.choice("abcdefgh") if random.random() < rate else w for w in base) for rate in (0.04, 0.07) for _ in range(60)]
+    sets = [set(minhash.shingle_set(t).tolist()) for t in texts]
+    root = list(range(len(texts)))
+    for a, one in enumerate(sets):
+        for b, two in enumerate(sets[:a]):
+            if 100 * len(one & two) >= 80 * len(one | two) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = minhash.near_duplicates(docs, new_run_dir(spark, "test-family")).orderBy("doc_id").collect()
+    assert len(set(root)) > 3
+    assert [r["component_id"] for r in found] == root
+
+
 def test_packed_signatures_estimate_similarity():
     left, right = (minhash.shingle_set(" ".join(f"w{k}" for k in range(a, a + 1000))) for a in (0, 100))
     packed = [np.frombuffer(minhash.pack_low_bits(minhash.minima(s)), np.uint8)[None] for s in (left, right)]
