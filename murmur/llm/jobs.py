@@ -81,8 +81,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group near-duplicate documents and mark the one of each group that stays."""
-    return minhash.near_duplicates(documents(spark, tables_dir), new_run_dir(spark, "near-duplicates"))
+    """Group documents that share 80 % of their word pairs and mark the one of each group that stays."""
+    return minhash.near_duplicates(documents(spark, tables_dir), new_run_dir(spark, "near-duplicates"), width=2)
 
 
 def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its two-word shingles. Documents with equal sets are one class from
+A document is the set of its word shingles. Documents with equal sets are one class from
 the start. Of the others, bands of minima propose candidate pairs; the low bits of the minima,
 packed into a short signature, estimate a pair's similarity with chance matches taken out; and
 pairs whose estimate is near enough are confirmed on their full sets.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from murmur.llm.components import connect, stored
 
+SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 BANDS, BAND_ROWS, LOW_BITS = 24, 4, 4  # a pair at 80 % shares no band once in 300,000 times
 HASHES = BANDS * BAND_ROWS
@@ -34,16 +35,21 @@ SHIFTS = _draw.integers(0, 1 << 32, (HASHES, 1)).astype(np.uint32)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct two-word shingles; a single word is a shingle of its own.
+def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct shingles of ``width`` words; a shorter text is one shingle as a whole.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(hashes) > 1:
-        hashes = (hashes[:-1] * ODD ^ hashes[:-1] >> np.uint64(31)) + hashes[1:]
-        hashes = (hashes ^ hashes >> np.uint64(30)) * ODD
+    width = min(width, len(hashes))
+    if width > 1:
+        total = hashes[: len(hashes) - width + 1].copy()
+        for place in range(1, width):
+            total *= ODD
+            total ^= total >> np.uint64(31)
+            total += hashes[place : place + len(total)]
+        hashes = (total ^ total >> np.uint64(30)) * ODD
     return np.unique(hashes)
 
 
@@ -78,13 +84,13 @@ def estimate_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (1 - unequal / HASHES - chance) / (1 - chance)
 
 
-def sign(docs: DataFrame) -> DataFrame:
+def sign(docs: DataFrame, width: int) -> DataFrame:
     """Per document: n_shingles, a key that equal sets share, band keys and the packed signature."""
 
     def summarize(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            shingles = shingle_set(text)
+            shingles = shingle_set(text, width)
             low = minima(shingles)
             rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(low), pack_low_bits(low)))
         return pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "signature"])
@@ -179,23 +185,23 @@ def confirm(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     return with_both(sets, "shingles").where(F.pandas_udf(linked, "boolean")("of_a", "of_b")).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
+def near_duplicates(docs: DataFrame, path: str, width: int = SHINGLE_WORDS) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id, kept) for documents with doc_id and text.
 
-    Documents are linked when 100 * intersection >= 80 * union of their shingle sets; component_id
+    Documents are linked when 100 * intersection >= 80 * union of their sets of ``width``-word shingles; component_id
     is the smallest doc_id reachable over links, and kept marks the document that has it. Null, empty and
     blank texts have no shingles and are linked with nothing. doc_id names a document: rows that repeat
     one are in the same component, and a null one is its own. ``path`` is a new shared folder for
     intermediate tables.
     """
-    signed = stored(sign(docs.select(F.col("doc_id").cast("long"), "text")), f"{path}/signed")
+    signed = stored(sign(docs.select(F.col("doc_id").cast("long"), "text"), width), f"{path}/signed")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("first")), f"{path}/equal")
     classes = filled.join(equal.select("set_key", F.col("first").alias("doc_id")), ["set_key", "doc_id"])
     classes = stored(classes.select("doc_id", "n_shingles", "bands", "signature").dropDuplicates(["doc_id"]), f"{path}/classes")
     members = stored(bucket_members(classes), f"{path}/members")
 
-    pack = F.pandas_udf(lambda texts: pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object), "binary")
+    pack = F.pandas_udf(lambda texts: pd.Series([shingle_set(t, width).tobytes() for t in texts], dtype=object), "binary")
     involved = classes.join(members.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(involved, "doc_id")
     sets = texts.select("doc_id", "signature", pack("text").alias("shingles")).dropDuplicates(["doc_id"])

@@ -131,3 +131,12 @@ def test_nearest_codes_equal_brute_force(spark):
     assert [tuple(r) for r in found] == expected
     assert hamming.nearest_codes(table.limit(0), table).count() == 0
 
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_shingles_are_the_distinct_runs_of_words(width):
+    for text in [None, "", " \t", "one", "a b", "a b a b a b a", "b a b a", "A b\tC d e  f g a b c d e"]:
+        words = (text or "").lower().split()
+        runs = {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} - {()}
+        assert len(minhash.shingle_set(text, width)) == len(runs)
+    assert minhash.shingle_set("a b c", width).tolist() != minhash.shingle_set("b a c", width).tolist() or width == 1
