@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +36,13 @@ from murmur.operators.features import (
     vocabulary,
     with_label,
 )
-from murmur.operators.metrics import binary_metrics
+from murmur.operators.metrics import binary_metrics, exact_auc
 
 log = logging.getLogger(__name__)
 
 TEXT_COL = "clean"
-# Training rows per task of the optimizer: each L-BFGS iteration is one Spark
-# job, so tiny tasks cost more in scheduling than in arithmetic.
-ROWS_PER_TRAIN_TASK = 200_000
+PENALTIES = (0.0, 0.01, 0.1)
+FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -76,25 +75,30 @@ def prepare_corpus(corpus: DataFrame, params: TrainParams = TrainParams()) -> Da
     return hash_split(kept.select("id", "polarity", "label", TEXT_COL), "id", params.test_pct, params.seed)
 
 
-def _stages(vocab: list[str], params: TrainParams) -> list:
-    return [
+def fit_features(train_df: DataFrame, params: TrainParams) -> PipelineModel:
+    """Tokenizer, vocabulary and IDF, fitted on the given rows only."""
+    vocab_rows = vocabulary(tokenized(train_df, TEXT_COL), params.vocab_size).orderBy("position").collect()
+    vocab = [r["term"] for r in vocab_rows]
+    if not vocab:
+        raise ValueError("the training side holds no terms")
+    return Pipeline(stages=[
         Tokenizer(inputCol=TEXT_COL, outputCol="words"),
         CountVectorizerModel.from_vocabulary(vocab, inputCol="words", outputCol="tf"),
         IDF(inputCol="tf", outputCol="features", minDocFreq=params.min_doc_freq),
-        LogisticRegression(
-            featuresCol="features", labelCol="label", maxIter=params.max_iter,
-            regParam=params.reg_param, elasticNetParam=params.elastic_net_param,
-        ),
-    ]
+    ]).fit(train_df)
+
+
+def fit_regression(featured: DataFrame, params: TrainParams) -> LogisticRegressionModel:
+    return LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=params.max_iter,
+        regParam=params.reg_param, elasticNetParam=params.elastic_net_param,
+    ).fit(featured)
 
 
 def fit(train_df: DataFrame, params: TrainParams = TrainParams()) -> PipelineModel:
     """Fit vocabulary, IDF and logistic regression on the training rows only."""
-    vocab_rows = vocabulary(tokenized(train_df, TEXT_COL), params.vocab_size).orderBy("position").collect()
-    vocab = [r["term"] for r in vocab_rows]
-    if not vocab:
-        raise ValueError("the training side holds no terms")
-    return Pipeline(stages=_stages(vocab, params)).fit(train_df)
+    features = fit_features(train_df, params)
+    return PipelineModel([*features.stages, fit_regression(features.transform(train_df), params)])
 
 
 def positive_probability(df: DataFrame) -> DataFrame:
@@ -116,10 +120,7 @@ def train(corpus: DataFrame, params: TrainParams = TrainParams()) -> TrainResult
     prepared = prepare_corpus(corpus, params).persist(StorageLevel.MEMORY_AND_DISK)
     sides = {r["split"]: r["n"] for r in prepared.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_train = sides.get("train", 0)
-    tasks = max(1, -(-n_train // ROWS_PER_TRAIN_TASK))
     train_df = prepared.where(F.col("split") == "train")
-    if train_df.rdd.getNumPartitions() > tasks:
-        train_df = train_df.coalesce(tasks)
     test_df = prepared.where(F.col("split") == "test")
     model = fit(train_df, params)
     predictions = predict(model, test_df).select("id", "label", "probability", "prediction")
@@ -128,6 +129,51 @@ def train(corpus: DataFrame, params: TrainParams = TrainParams()) -> TrainResult
     return TrainResult(model, metrics, predictions, n_train, sides.get("test", 0), prepared)
 
 
+@dataclass
+class Tuning:
+    model: PipelineModel  # retrained with the chosen penalty
+    aucs: dict[float, float]  # mean over the folds, by penalty
+    chosen: float
+    test_auc: float | None
+
+
+def tune(corpus: DataFrame, penalties: tuple[float, ...] = PENALTIES, folds: int = FOLDS,
+         params: TrainParams = TrainParams()) -> Tuning:
+    """Choose the penalty on squared coefficients by cross-validation on the training side.
+
+    An id is in one fold with all its rows, and vocabulary and IDF never see the fold they
+    are judged on. The best penalty (the smallest of equal ones) is retrained on the whole
+    training side and judged on the test side.
+    """
+    prepared = prepare_corpus(corpus, params).persist(StorageLevel.MEMORY_AND_DISK)
+    train_side = prepared.where("split = 'train'")
+    fold = F.pmod(F.xxhash64(F.lit(params.seed + 1), "id"), F.lit(folds))
+    found: dict[float, list[float]] = {p: [] for p in penalties}
+    for number in range(folds):
+        rest = train_side.where(fold != number)
+        features = fit_features(rest, params)
+        seen, unseen = (
+            features.transform(side).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+            for side in (rest, train_side.where(fold == number))
+        )
+        for penalty in penalties:
+            regression = fit_regression(seen, replace(params, reg_param=penalty))
+            auc = _auc(regression.transform(unseen))
+            found[penalty] += [] if auc is None else [auc]
+        seen.unpersist()
+        unseen.unpersist()
+    aucs = {p: sum(a) / len(a) if a else 0.0 for p, a in found.items()}
+    chosen = min(penalties, key=lambda p: (-aucs[p], p))
+    model = fit(train_side, replace(params, reg_param=chosen))
+    test_auc = _auc(model.transform(prepared.where("split = 'test'")))
+    prepared.unpersist()
+    return Tuning(model, aucs, chosen, test_auc)
+
+
+def _auc(scored: DataFrame) -> float | None:
+    return exact_auc(positive_probability(scored).select("label", "probability"), "label", "probability").first()["auc"]
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save, replacing an older model at the same path."""
     model.write().overwrite().save(path)
@@ -161,16 +207,17 @@ def load_or_train(spark: SparkSession, path: str, corpus: DataFrame,
 def score_texts(df: DataFrame, model: PipelineModel, text_col: str = "tweet") -> DataFrame:
     """Add ``probability`` and ``prediction`` for the compat-cleaned ``text_col``.
 
-    Each distinct cleaned text is scored once and joined back; rows with a null
-    text get null scores and never reach the tokenizer. Spark chooses the join
-    by measured size, broadcasting the scored texts only when they are small.
+    Each distinct cleaned text is scored once and joined back, so ``df`` is read
+    twice: store it first when it is costly. Rows with a null text get null scores
+    and never reach the tokenizer; a hash of the row spreads them over the join's tasks.
     """
     cleaned = df.withColumn("_clean", clean_text(text_col))
     texts = cleaned.where(F.col("_clean").isNotNull()).select(F.col("_clean").alias(TEXT_COL)).distinct()
     scored = predict(model, texts).select(
-        F.col(TEXT_COL).alias("_clean"), "probability", "prediction"
+        F.col(TEXT_COL).alias("_clean"), F.lit(0).cast("long").alias("_spread"), "probability", "prediction"
     )
-    return cleaned.join(scored, "_clean", "left").drop("_clean")
+    spread = F.when(F.col("_clean").isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("long"))
+    return cleaned.withColumn("_spread", spread).join(scored, ["_clean", "_spread"], "left").drop("_clean", "_spread")
 
 
 def coefficients(model: PipelineModel) -> tuple[list[str], list[float], float]:

@@ -7,8 +7,6 @@ same way on every run. They match what the classifier's feature stages compute.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from murmur.functions.text import clean_text, label_from_polarity, tokenize
 
 VOCAB_SIZE = 1 << 15
 MIN_DOC_FREQ = 5
-# Largest vocabulary that joins by broadcast; a vocabulary is bounded by its size parameter.
-BROADCAST_VOCAB_LIMIT = 1 << 20
 
 CORPUS_COLUMNS = ("polarity", "id", "date", "query", "author", "tweet")
 
@@ -36,30 +32,33 @@ def with_label(df: DataFrame, polarity: str = "polarity") -> DataFrame:
     return df.withColumn("label", label_from_polarity(polarity))
 
 
-def hash_split(df: DataFrame, id_col: str = "id", test_pct: int = 10, seed: int = 42,
-               ids_per_bucket: int = 200_000) -> DataFrame:
+def hash_split(df: DataFrame, id_col: str = "id", test_pct: int = 10, seed: int = 42) -> DataFrame:
     """Add ``split`` = 'train' or 'test': every id on one side, about test_pct %
-    of ids on the test side, the same on every run and cluster size.
+    of rows on the test side, the same on every run and cluster size.
 
-    Distinct ids are ordered by a seeded 64-bit hash inside hash buckets (sized
-    from the id count so each window sort stays small); every (100/test_pct)-th
-    id of a bucket goes to test, with the phase shifted per bucket so rounding
-    does not pile up. The shares are exact up to one id per bucket, unlike a
-    plain hash-modulo split whose share drifts on small inputs.
+    Ids fall into 65,536 slots by a seeded hash. The lowest slots that hold the test
+    share of rows go to test, so the split itself is a filter on the hash, and new
+    ids move only ids near the boundary. A slot too full for the share stays in training.
     """
     if not 0 < test_pct < 100:
         raise ValueError("test_pct must be between 0 and 100")
-    period = 100.0 / test_pct
-    ids = df.select(id_col).distinct().withColumn("_h", F.xxhash64(F.lit(seed), F.col(id_col)))
-    n_ids = ids.count()
-    buckets = max(1, math.ceil(n_ids / ids_per_bucket))
-    ids = ids.withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
-    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", id_col))
-    # test when floor((rank + phase) / period) steps up, i.e. once per period ids
-    pos = rank + F.col("_b") * F.lit(period / max(buckets, 1))
-    is_test = F.floor(pos / F.lit(period)) > F.floor((pos - 1) / F.lit(period))
-    sides = ids.select(id_col, F.when(is_test, "test").otherwise("train").alias("split"))
-    return df.join(sides, id_col, "inner")
+    slot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 48)
+    sizes = sorted((r["slot"], r["count"]) for r in df.groupBy(slot.alias("slot")).count().collect())
+    wanted = sum(n for _, n in sizes) * test_pct / 100
+    taken, last, skipped = 0, -1, []
+    for number, n in sizes:
+        if taken >= wanted:
+            break
+        if taken + n <= 1.2 * wanted:
+            taken, last = taken + n, number
+        else:
+            skipped.append(number)
+    if not taken and len(sizes) > 1:  # a few ids with many rows each
+        last = min(sizes, key=lambda s: s[1])[0]
+        is_test = slot == last
+    else:
+        is_test = (slot <= last) & ~slot.isin([s for s in skipped if s < last])
+    return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def class_distribution(split_df: DataFrame, by: str = "polarity") -> DataFrame:
@@ -76,28 +75,38 @@ def tokenized(df: DataFrame, text_col: str = "tweet") -> DataFrame:
     return df.withColumn("tokens", tokenize(text_col))
 
 
-def vocabulary(docs: DataFrame, size: int = VOCAB_SIZE, tokens: str = "tokens") -> DataFrame:
-    """The ``size`` terms with the highest total count (ties by term):
-    term, term_count, doc_count, position.
+def term_stats(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """term, term_count and doc_count of every term; the row with a null term counts the documents.
 
     Each document emits its tokens (term counts) and its distinct tokens
     (document counts) from one generator, so the corpus is read once; one hash
-    aggregate with a partial stage absorbs frequent terms. The top-k is a
-    bounded heap per task.
+    aggregate with a partial stage absorbs frequent terms.
     """
-    # one generator per document: every token once with (1, 0), every distinct token once with (0, 1)
     pairs = F.concat(
         F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("tc"), F.lit(0).alias("dc"))),
         F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tc"), F.lit(1).alias("dc"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).alias("tc"), F.lit(1).alias("dc"))),
     )
-    stats = docs.select(F.inline(pairs)).groupBy("term").agg(
+    return docs.select(F.inline(pairs)).groupBy("term").agg(
         F.sum("tc").cast("long").alias("term_count"), F.sum("dc").cast("long").alias("doc_count")
     )
+
+
+def top_terms(stats: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
+    """The ``size`` terms with the highest total count (ties by term) and their positions from 1.
+
+    The top-k is a bounded heap per task.
+    """
     order = [F.col("term_count").desc(), F.col("term").asc()]
-    top = stats.orderBy(*order).limit(size)
+    top = stats.where("term IS NOT NULL").orderBy(*order).limit(size)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def vocabulary(docs: DataFrame, size: int = VOCAB_SIZE, tokens: str = "tokens") -> DataFrame:
+    """The ``size`` most frequent terms of the documents: term, term_count, doc_count, position."""
+    return top_terms(term_stats(docs, tokens), size)
+
+
 def idf_weights(vocab: DataFrame, n_docs: int, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """term, df, idf = ln((m + 1) / (df + 1)), or 0.0 when df < min_doc_freq."""
     idf = F.log((F.lit(float(n_docs)) + 1.0) / (F.col("doc_count") + 1.0))
@@ -108,25 +117,19 @@ def idf_weights(vocab: DataFrame, n_docs: int, min_doc_freq: int = MIN_DOC_FREQ)
     )
 
 
-def _vocab_side(vocab: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(vocab) if size <= BROADCAST_VOCAB_LIMIT else vocab
-
-
-def term_frequencies(docs: DataFrame, vocab: DataFrame, key: str, size: int = VOCAB_SIZE,
-                     tokens: str = "tokens") -> DataFrame:
+def term_frequencies(docs: DataFrame, vocab: DataFrame, key: str, tokens: str = "tokens") -> DataFrame:
     """key, term, tf for every vocabulary term occurring in a document.
 
-    The vocabulary side is bounded by its size parameter, so it is broadcast and
-    the exploded tokens never shuffle for the join; only the (key, term) count
-    shuffles, after a map-side partial count.
+    Spark broadcasts the vocabulary when it is small; then only the (key, term)
+    count shuffles, after a map-side partial count.
     """
     exploded = docs.select(key, F.explode(tokens).alias("term"))
-    in_vocab = exploded.join(_vocab_side(vocab.select("term"), size), "term", "left_semi")
+    in_vocab = exploded.join(vocab.select("term"), "term", "left_semi")
     return in_vocab.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def tfidf(tf: DataFrame, idf: DataFrame, key: str, size: int = VOCAB_SIZE) -> DataFrame:
+def tfidf(tf: DataFrame, idf: DataFrame, key: str) -> DataFrame:
     """key, term, weight = tf * idf (zero weights kept)."""
-    return tf.join(_vocab_side(idf.select("term", "idf"), size), "term", "inner").select(
+    return tf.join(idf.select("term", "idf"), "term", "inner").select(
         key, "term", (F.col("tf") * F.col("idf")).alias("weight")
     )

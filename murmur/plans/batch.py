@@ -214,14 +214,12 @@ def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _merge_into(spark: SparkSession, name: str, base: DataFrame, delta: DataFrame, keys: list[str],
                 mode: str, keep: list[str], batch_id: int = 0) -> DataFrame:
-    """Apply one batch to a versioned copy of a stored table; the batch is
-    applied twice under the same id to show that a replay changes nothing."""
+    """Apply one batch to a versioned copy of a stored table; applying it again under the same id changes nothing."""
     store = VersionedTable(spark, new_run_dir(spark, name), base=base)
 
     def merge(state: DataFrame) -> DataFrame:
         return merge_counts(state, delta, keys, mode, batch_count="n", keep=keep)
 
-    store.apply(batch_id, merge)
     store.apply(batch_id, merge)
     return store.latest()
 

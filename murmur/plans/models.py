@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from murmur.functions.text import clean_text, sentiment_label, tokenize
-from murmur.operators import classifier, counts, decode, features, serve
+from murmur.operators import classifier, counts, decode, features, serve, trends
+from murmur.operators.merge import VersionedTable
 from murmur.operators.metrics import binary_metrics
 from murmur.plans import common
 from murmur.plans.batch import tweet_view_totals
-from murmur.session import new_run_dir, table_path, work_dir
+from murmur.session import new_run_dir, stored, table_path, work_dir
 
 PARAMS = classifier.TrainParams()
 
@@ -45,9 +46,10 @@ def vocabulary_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _kept_tokens(spark, tables_dir)
-    vocab = features.vocabulary(docs, PARAMS.vocab_size)
-    return features.idf_weights(vocab, docs.count(), PARAMS.min_doc_freq)
+    stats = stored(features.term_stats(_kept_tokens(spark, tables_dir)), "term-stats")
+    documents = stats.where("term IS NULL").first()
+    vocab = features.top_terms(stats, PARAMS.vocab_size)
+    return features.idf_weights(vocab, documents["doc_count"] if documents else 0, PARAMS.min_doc_freq)
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +68,14 @@ def _tweet_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary term counts per dimension text."""
     vocab = features.vocabulary(_kept_tokens(spark, tables_dir), PARAMS.vocab_size)
-    return features.term_frequencies(_tweet_tokens(spark, tables_dir), vocab, "tweet_id", PARAMS.vocab_size)
+    return features.term_frequencies(_tweet_tokens(spark, tables_dir), vocab, "tweet_id")
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf * corpus-fitted idf per dimension text and vocabulary term."""
-    idf = _idf(spark, tables_dir)
-    tf = features.term_frequencies(_tweet_tokens(spark, tables_dir), idf, "tweet_id", PARAMS.vocab_size)
-    return features.tfidf(tf, idf, "tweet_id", PARAMS.vocab_size)
+    idf = stored(_idf(spark, tables_dir), "idf")
+    tf = features.term_frequencies(_tweet_tokens(spark, tables_dir), idf, "tweet_id")
+    return features.tfidf(tf, idf, "tweet_id")
 
 
 def binary_metrics_fixed_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,8 +94,11 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(p)
-    key = f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}|{PARAMS.fingerprint()}"
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    key = "\n".join([*sorted(found), PARAMS.fingerprint()])
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
@@ -119,6 +124,15 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tune_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the penalty by cross-validation, and save the model retrained with it beside the default one."""
+    tuning = classifier.tune(common.corpus(spark, tables_dir), params=PARAMS)
+    corpus_version = _fingerprint(spark, table_path(tables_dir, "corpus"))
+    classifier.save_model(tuning.model, f"{work_dir(spark)}/models/tuned-{corpus_version}")
+    rows = [(p, auc, p == tuning.chosen, tuning.test_auc if p == tuning.chosen else None) for p, auc in tuning.aucs.items()]
+    return spark.createDataFrame(rows, "penalty double, auc double, chosen boolean, test_auc double")
+
+
 def load_or_train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream-job entry step; reports where the model lives and its size."""
     path = model_path(spark, tables_dir)
@@ -178,7 +192,7 @@ def tweet_totals_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per id with the sentiment of the text of its earliest window."""
     model = sentiment_model(spark, tables_dir)
     views = decode.decode_text_views(common.messages(spark, tables_dir))
-    per_id = counts.earliest_window_text(views)
+    per_id = stored(counts.earliest_window_text(views), "text-totals")
     scored = classifier.score_texts(per_id, model, "first_text")
     return scored.select(
         "tweet_id", "views", (F.col("prediction") == 1.0).alias("sentiment")
@@ -189,7 +203,7 @@ def scored_text_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Views per one-minute window, id and text, with the model's prediction."""
     model = sentiment_model(spark, tables_dir)
     views = decode.decode_text_views(common.messages(spark, tables_dir))
-    groups = counts.window_counts(views, ["tweet_id", "tweet"])
+    groups = stored(counts.window_counts(views, ["tweet_id", "tweet"]), "text-windows")
     return classifier.score_texts(groups, model, "tweet").select(
         "window_start", "window_end", "tweet_id", "tweet", "n", "prediction"
     )
@@ -199,8 +213,46 @@ def top_popular_with_sentiment(spark: SparkSession, tables_dir: str) -> DataFram
     """Top ten viewed texts of the log with a positive/negative label."""
     model = sentiment_model(spark, tables_dir)
     tweets = common.tweets(spark, tables_dir)
-    top = serve.top_popular(tweet_view_totals(spark, tables_dir), tweets, count_col="views", extra=())
+    top = stored(serve.top_popular(tweet_view_totals(spark, tables_dir), tweets, count_col="views", extra=()), "top-texts")
     texts = top.join(tweets.select("tweet_id", "tweet"), "tweet_id", "left")
     return classifier.score_texts(texts, model, "tweet").select(
         "position", "tweet_id", "views", "author", sentiment_label("prediction").alias("label")
     ).orderBy("position")
+
+
+def tag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hashtag and mention: views of texts that name it, and how many of them are positive."""
+    model = sentiment_model(spark, tables_dir)
+    views = decode.decode_text_views(common.messages(spark, tables_dir))
+    texts = counts.key_totals(views, ["tweet_id", "tweet"]).where(F.size(trends.tags_of("tweet")) > 0)
+    return trends.tag_totals(classifier.score_texts(stored(texts, "tagged-texts"), model))
+
+
+def trending_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day the ten texts whose views grew most over the day before, labelled positive or negative."""
+    model = sentiment_model(spark, tables_dir)
+    tweets = common.tweets(spark, tables_dir).select("tweet_id", "tweet")
+    views = decode.decode_text_views(common.messages(spark, tables_dir), text=False, carry=("timestamp",))
+    known = views.join(tweets.select("tweet_id"), "tweet_id", "left_semi")
+    top = stored(trends.fastest_growing(known, serve.TOP_X), "trending")
+    return classifier.score_texts(top.join(tweets, "tweet_id"), model).select(
+        "day", "position", "tweet_id", "views", "growth", sentiment_label("prediction").alias("label")
+    )
+
+
+def refresh_popular_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored totals with the current model's sentiment, committed as a new version of the table.
+
+    An id without a text in the dimension keeps its stored sentiment.
+    """
+    model = sentiment_model(spark, tables_dir)
+    texts = common.tweets(spark, tables_dir).select("tweet_id", "tweet")
+    store = VersionedTable(spark, new_run_dir(spark, "popular-refreshed"), base=common.popular(spark, tables_dir))
+
+    def refresh(state: DataFrame) -> DataFrame:
+        scored = classifier.score_texts(state.join(texts, "tweet_id", "left"), model)
+        sentiment = F.coalesce(F.col("prediction") == 1.0, "sentiment")
+        return scored.select("tweet_id", sentiment.alias("sentiment"), "count")
+
+    store.apply(0, refresh)
+    return store.latest()

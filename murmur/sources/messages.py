@@ -81,3 +81,20 @@ def write_messages(
     if path is None:
         raise ValueError("a path is needed for file sinks")
     messages.write.mode(mode).options(**opts).format(fmt).save(path)
+
+
+def write_in_arrival_order(messages: DataFrame, path: str, parts: int) -> int:
+    """Write a log as up to ``parts`` files that a file stream reads in order of arrival; returns their number.
+
+    File streams take the oldest file first, so the files, which hold one range of arrival times
+    each, get rising modification times.
+    """
+    messages.repartitionByRange(parts, "timestamp", "partition", "offset").write.parquet(path)
+    jvm = messages.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(messages.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("part-")]
+    newest = files.getFileStatus(folder).getModificationTime()
+    for place, file in enumerate(sorted(found, key=lambda p: p.getName())):
+        files.setTimes(file, newest - 1000 * (len(found) - place), -1)
+    return len(found)

@@ -47,10 +47,10 @@ def test_idf_matches_ml_idf(spark):
 def test_term_frequencies_and_tfidf(spark):
     docs = _docs(spark, ["a a b zz", None, "b"]).where(F.col("text").isNotNull()).withColumnRenamed("doc", "k")
     vocab = spark.createDataFrame([("a", 1), ("b", 2)], "term string, position int")
-    tf = {(r.k, r.term): r.tf for r in features.term_frequencies(docs, vocab, "k", 2).collect()}
+    tf = {(r.k, r.term): r.tf for r in features.term_frequencies(docs, vocab, "k").collect()}
     assert tf == {(0, "a"): 2, (0, "b"): 1, (2, "b"): 1}
     idf = spark.createDataFrame([("a", 0.5), ("b", 0.0)], "term string, idf double")
-    w = {(r.k, r.term): r.weight for r in features.tfidf(features.term_frequencies(docs, vocab, "k", 2), idf, "k").collect()}
+    w = {(r.k, r.term): r.weight for r in features.tfidf(features.term_frequencies(docs, vocab, "k"), idf, "k").collect()}
     assert w == {(0, "a"): 1.0, (0, "b"): 0.0, (2, "b"): 0.0}
 
 
@@ -58,8 +58,8 @@ def test_term_frequencies_and_tfidf(spark):
 def test_hash_split_laws(spark, n_ids):
     rows = [(str(i * 7919 % 100003), i % 2 * 4) for i in range(n_ids)] + [("3", 0), ("3", 4)]
     df = spark.createDataFrame(rows, "id string, polarity int")
-    a = features.hash_split(df, "id", ids_per_bucket=300)
-    b = features.hash_split(df.repartition(3), "id", ids_per_bucket=300)
+    a = features.hash_split(df, "id")
+    b = features.hash_split(df.repartition(3), "id")
     side_a = {r.id: r.split for r in a.collect()}
     assert side_a == {r.id: r.split for r in b.collect()}
     per_id = a.groupBy("id").agg(F.count_distinct("split").alias("k"))

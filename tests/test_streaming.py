@@ -38,11 +38,36 @@ def _by_window(df):
 def test_bounded_profile_drops_the_late_view(spark, scratch):
     src = os.path.join(scratch, "src")
     _late_case_files(src)
-    q, store = jobs.start_bounded_text_counts(spark, _stream(spark, src), jobs.StreamPaths(f"{scratch}/job"),
+    q, store, left_out = jobs.start_bounded_text_counts(spark, _stream(spark, src), jobs.StreamPaths(f"{scratch}/job"),
                                               trigger=DRAIN)
     _run(q)
     assert _by_window(store.latest()) == {"13:54": 3, "14:04": 1}
-    assert jobs.dropped_by_watermark(q) == 1
+    assert left_out.totals() == {"late": 1, "dated ahead": 0}
+
+
+def test_one_far_future_date_drops_no_other_view(spark, scratch):
+    src = os.path.join(scratch, "src")
+    ahead = text_view(1, 1, B * 1000) | {"timestamp": text_view(1, 1, B)["timestamp"]}
+    write_batches(src, [[text_view(0, 1, B), ahead], [text_view(2, 1, B + 60)], [text_view(3, 1, B + 120)]])
+    q, store, left_out = jobs.start_bounded_text_counts(spark, _stream(spark, src), jobs.StreamPaths(f"{scratch}/job"),
+                                                        trigger=DRAIN)
+    _run(q)
+    assert _by_window(store.latest()) == {"13:54": 1, "13:55": 1, "13:56": 1}
+    assert left_out.totals() == {"late": 0, "dated ahead": 1}
+
+
+def test_an_error_in_one_of_two_jobs_surfaces_and_stops_the_other(spark, scratch):
+    src = os.path.join(scratch, "src")
+    write_batches(src, [[text_view(0, 1, B)]])
+
+    def fail(batch, number):
+        raise ValueError("made to fail")
+
+    lasting = _stream(spark, src).writeStream.format("noop").option("checkpointLocation", f"{scratch}/a").start()
+    failing = _stream(spark, src).writeStream.foreachBatch(fail).option("checkpointLocation", f"{scratch}/b").start()
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.run_together([lasting, failing])
+    assert not lasting.isActive
 
 
 def test_exact_profile_keeps_every_late_view(spark, scratch):
