@@ -24,6 +24,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 SAMPLE_PER_CLASS = 1500
 SAMPLE_CHARS = 60_000  # longer documents are not drawn for training
+LEAST_STEPS = 450  # small samples are gone through more often
 FEWEST_DOCS = 12  # words in fewer training documents keep a neutral embedding
 
 BEGINNINGS = (None, 5, 4)  # bytes of a word that each table reads
@@ -121,7 +122,7 @@ def train(docs: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], ro
     order = np.flatnonzero(~aside)
     if len(order) and 0 < toxic[order].mean() < 1:
         squares = [np.full_like(p, 1e-3) for p in (model.tables, *model.kernels, model.kernel_bias, model.weights)]
-        for _ in range(rounds):
+        for _ in range(max(rounds, -(-LEAST_STEPS * 32 // len(order)))):
             rng.shuffle(order)
             for at in range(0, len(order), 32):
                 learn(model, squares, frequent, [docs[k] for k in order[at : at + 32]], toxic[order[at : at + 32]], rng)
