@@ -95,7 +95,10 @@ def raw_scores(model: ToxicityModel, responses: np.ndarray, docs: list[np.ndarra
 
 
 def train(docs: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], rounds: int = 6, seed: int = 5) -> ToxicityModel:
-    """Fit on documents given as word rows; one in five is kept aside to choose the thresholds."""
+    """Fit on documents given as word rows; one in five is kept aside to choose the thresholds.
+
+    With examples of one class only, every text gets that class; without any, none is toxic.
+    """
     rng = np.random.default_rng(seed)
     names = sorted({x for x in langs if x}) or [""]
     counts = np.ones((ROWS, len(names)))
@@ -120,12 +123,15 @@ def train(docs: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], ro
     )
     aside = rng.random(len(docs)) < 0.2
     order = np.flatnonzero(~aside)
-    if len(order) and 0 < toxic[order].mean() < 1:
-        squares = [np.full_like(p, 1e-3) for p in (model.tables, *model.kernels, model.kernel_bias, model.weights)]
-        for _ in range(max(rounds, -(-LEAST_STEPS * 32 // len(order)))):
-            rng.shuffle(order)
-            for at in range(0, len(order), 32):
-                learn(model, squares, frequent, [docs[k] for k in order[at : at + 32]], toxic[order[at : at + 32]], rng)
+    if not len(order) or toxic[order].min() == toxic[order].max():  # nothing tells the classes apart
+        model.weights[:] = 0
+        model.bias = 1.0 if 2 * toxic.sum() > len(toxic) else -1.0
+        return model
+    squares = [np.full_like(p, 1e-3) for p in (model.tables, *model.kernels, model.kernel_bias, model.weights)]
+    for _ in range(max(rounds, -(-LEAST_STEPS * 32 // len(order)))):
+        rng.shuffle(order)
+        for at in range(0, len(order), 32):
+            learn(model, squares, frequent, [docs[k] for k in order[at : at + 32]], toxic[order[at : at + 32]], rng)
     calibrate(model, docs, toxic, aside)
     return model
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from murmur.llm import hamming, language, minhash, scoring, toxicity
 from murmur.session import new_run_dir
 
@@ -44,6 +45,14 @@ def test_toxic_words_are_learned_anywhere_in_a_text(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+@pytest.mark.parametrize("toxic", [0, 1, None])
+def test_labels_of_one_class_give_every_text_that_class(spark, tmp_path, toxic):
+    docs = spark.createDataFrame(list(enumerate(texts_of("aa", 60) + [None, "other words"])), "doc_id long, text string")
+    docs = docs.withColumn("lang", F.lit("aa"))
+    docs.select("doc_id", F.lit(toxic).cast("int").alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == (0 if toxic else 62)
+
+
 def test_scores_follow_the_counts_and_context_helps(spark):
     texts = [t for lang in WORDS for t in texts_of(lang, 60)] + [None, "", "unseen Words", "the"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
