@@ -16,9 +16,12 @@ from murmur.session import new_run_dir, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a text or without a letter."""
+    """Drop documents in no language: those without a text or without a letter.
+
+    Where no document has a lang to learn from, all others stay.
+    """
     predicted = language.add_language(docs, language.fit(docs))
-    return predicted.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return predicted.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -178,13 +178,13 @@ def document_probabilities(model: LanguageModel, texts: list[bytes]) -> np.ndarr
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Train on rows with doc_id, text and a non-null lang.
+    """Train on rows with doc_id, text and a lang that is neither null nor ``und``.
 
     At most ``per_language`` documents of each of the most frequent languages are drawn, and of each
     a stretch of ``SAMPLE_CHARS`` characters at a place that its id decides.
     """
     rows = labelled.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
+    rows = rows.where(F.col("text").isNotNull() & (F.col("lang") != UNKNOWN))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int") + 1
     drawn = sample_per_class(rows, "lang", per_language, MOST_LANGUAGES)
     sample = drawn.select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).collect()
@@ -195,13 +195,17 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
 def add_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add lang_pred and score (the mean probability of that language) for each whole text.
 
-    Null texts and texts without a letter are ``und`` with score 0. Columns of these names are replaced.
+    Null texts and texts without a letter are ``und`` with score 0. Other texts have a null lang_pred and
+    score 0 if the model knows no language. Columns of these names are replaced.
     """
 
     def predict(batch: pd.Series) -> pd.DataFrame:
         known = [k for k, t in enumerate(batch) if t and any(map(str.isalpha, t))]
         out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=range(len(batch)))
-        if known and model.languages:
+        if not model.languages:
+            out["lang_pred"] = out["lang_pred"].astype(object)
+            out.loc[known, "lang_pred"] = None
+        elif known:
             probabilities = document_probabilities(model, [batch.iloc[k].encode("utf-8", "replace") for k in known])
             best = probabilities.argmax(axis=1)
             out.loc[known, "lang_pred"] = np.array(model.languages, object)[best]

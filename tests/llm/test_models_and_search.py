@@ -31,6 +31,14 @@ def test_languages_of_unseen_texts(spark):
     assert language.add_language(docs.limit(0), language.fit(docs.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_documents_without_a_known_language_stay(spark, lang):
+    texts = [*texts_of("aa", 5), None, "", "12 !?"]
+    docs = spark.createDataFrame([(k, t, lang) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r["doc_id"] for r in kept] == [0, 1, 2, 3, 4]
+
+
 def test_toxic_words_are_learned_anywhere_in_a_text(spark):
     def text(toxic):
         words = random.choices(WORDS["aa"] + [f"w{random.randrange(999)}" for _ in range(30)], k=80)
