@@ -4,7 +4,8 @@ Every window of 13 words is the top of a suffix of its document. The suffixes ar
 that depth and dealt by a prefix that starts at the window's anchor: the run of four words
 with the smallest hash in the window. Equal windows have equal anchors, and neighbouring
 windows mostly share theirs, so one row carries a whole run of them. Ranges of the prefix,
-cut deeper where words are frequent, bring about equally many suffixes to each group. In a
+cut deeper where words are frequent, bring about equally many suffixes to each group. A prefix with
+more suffixes than a group should have is cut by whole windows instead: each is dealt by its own hash. In a
 group the suffixes below one prefix form a subtree; a node at full depth that suffixes of
 several documents reach is a repeat, and all but the document with the smallest id give it up.
 
@@ -15,6 +16,7 @@ a large part of all documents share sends one suffix per batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,12 +29,22 @@ WINDOW = 13
 PREFIX = 4
 SPAN = WINDOW - PREFIX + 1  # prefixes in a window
 GROUP_WINDOWS = 2_000_000
+SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 4000
 HASH_BYTES = 6
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 RUNS = "area int, prefix long, doc_id long, start long, windows int, repeated int, hashes binary"
 
 
+@dataclass
+class Dealing:
+    """Which group a suffix goes to; this never changes the result."""
+
+    groups: int
+    bounds: np.ndarray  # prefixes at which groups begin
+    frequent: np.ndarray  # prefixes with too many windows for one group
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of the texts, and the number of words of each text."""
     split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
@@ -74,8 +86,11 @@ def anchors(keys: np.ndarray) -> np.ndarray:
     return where + np.arange(size)
 
 
-def runs_of_batch(doc_ids: np.ndarray, texts: list[str | None], bounds: np.ndarray) -> pa.RecordBatch | None:
-    """The runs of windows with a common anchor; hashes only of windows that no smaller id of the batch has."""
+def runs_of_batch(doc_ids: np.ndarray, texts: list[str | None], dealing: Dealing) -> pa.RecordBatch | None:
+    """The runs of windows with a common anchor; hashes only of windows that no smaller id of the batch has.
+
+    Windows with a frequent prefix are runs of their own, and their hash takes the prefix's place.
+    """
     order = np.argsort(doc_ids, kind="stable")
     doc_ids = doc_ids[order]
     words, counts = word_hashes([texts[k] for k in order])
@@ -86,12 +101,13 @@ def runs_of_batch(doc_ids: np.ndarray, texts: list[str | None], bounds: np.ndarr
     inside = np.flatnonzero(owner[: len(words) - WINDOW + 1] == owner[WINDOW - 1 :])
     keys = prefixes(words)
     anchor = anchors(keys)[inside]
+    alone = np.isin(keys[anchor], dealing.frequent)
     hashes = window_hashes(words)[inside]
     owner = owner[inside]
     _, earliest, group = np.unique(hashes, return_index=True, return_inverse=True)
     repeated = doc_ids[owner[earliest[group]]] < doc_ids[owner]
     opens = np.ones(len(inside), bool)
-    opens[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1] + 1)
+    opens[1:] = alone[1:] | (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1] + 1)
     starts = np.flatnonzero(opens)
     sizes = np.diff(np.append(starts, len(inside)))
     bit = np.arange(len(inside)) - np.repeat(starts, sizes)
@@ -99,9 +115,15 @@ def runs_of_batch(doc_ids: np.ndarray, texts: list[str | None], bounds: np.ndarr
     sent = np.ascontiguousarray(hashes[~repeated], "<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
     ends = np.concatenate([[0], np.cumsum(np.add.reduceat(~repeated, starts, dtype=np.int64))]) * HASH_BYTES
     prefix = keys[anchor[starts]]
+    area = np.searchsorted(dealing.bounds, prefix, side="right")
+    alone, settled = alone[starts], repeated[starts]
+    own = hashes[starts]
+    own[settled] ^= doc_ids[owner[starts[settled]]].astype(np.uint64) * MULTIPLIER  # needs no comparison, so any group will do
+    prefix = np.where(alone, own, prefix)
+    area = np.where(alone, (own >> np.uint64(20)) % np.uint64(dealing.groups), area)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.searchsorted(bounds, prefix, side="right").astype(np.int32)),
+            pa.array(area.astype(np.int32)),
             pa.array(prefix.view(np.int64)),
             pa.array(doc_ids[owner[starts]]),
             pa.array(inside[starts] - first_word[owner[starts]]),
@@ -113,19 +135,28 @@ def runs_of_batch(doc_ids: np.ndarray, texts: list[str | None], bounds: np.ndarr
     )
 
 
-def prefix_bounds(docs: DataFrame, windows_at_most: int) -> np.ndarray:
-    """Prefixes that cut the suffixes into groups of about ``GROUP_WINDOWS``, from a sample of a few hundred texts.
-
-    The bounds decide only which group a suffix goes to, never the result.
-    """
-    groups = -(-windows_at_most // GROUP_WINDOWS)
-    if groups < 2:
-        return np.zeros(0, np.uint64)
-    texts = [r["text"] for r in docs.select(F.substring("text", 1, 4000).alias("text")).where("text <> ''").limit(1000).collect()]
-    words, _ = word_hashes(texts)
+def deal(docs: DataFrame) -> Dealing:
+    """Cut the suffixes into groups of about ``GROUP_WINDOWS``, judged by stretches of texts from the whole corpus."""
+    size, number = docs.agg(F.sum(F.octet_length("text")), F.count("text")).first()
+    windows = (size or 0) // 6
+    groups, none = max(1, -(-windows // GROUP_WINDOWS)), np.zeros(0, np.uint64)
+    if groups == 1:
+        return Dealing(1, none, none)
+    length, draw = F.length("text"), F.xxhash64("doc_id", F.length("text"))
+    start = F.pmod(draw, F.greatest(F.lit(1), length - SAMPLE_CHARS)).cast("int") + 1
+    drawn = docs.where(F.pmod(F.xxhash64(draw), F.lit(1 << 30)) < (SAMPLE_TEXTS + groups) / number * (1 << 30))
+    sample = drawn.select(F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), length.alias("length")).collect()
+    words, counts = word_hashes([r["text"] for r in sample])
+    if len(words) < WINDOW:
+        return Dealing(groups, none, none)
     keys = prefixes(words)
-    picked = np.sort(keys[np.unique(anchors(keys))]) if len(keys) >= SPAN else keys[:0]
-    return np.unique(picked[np.linspace(0, len(picked) - 1, groups + 1).astype(int)[1:-1]]) if len(picked) else picked
+    prefix, place = np.unique(keys[anchors(keys)], return_inverse=True)
+    weights = np.repeat([max(1, (r["length"] or 0) / SAMPLE_CHARS) for r in sample], counts)[: len(place)]
+    share = np.bincount(place, weights) / weights.sum()
+    frequent = share * windows > GROUP_WINDOWS / 2
+    below = np.cumsum(np.where(frequent, 0, share))
+    cuts = np.searchsorted(below, below[-1] * np.arange(1, groups) / groups)
+    return Dealing(groups, np.unique(prefix[np.minimum(cuts, len(prefix) - 1)]), prefix[frequent])
 
 
 def settle(batch: pd.DataFrame, seen: pd.DataFrame | None) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -153,18 +184,23 @@ def settle(batch: pd.DataFrame, seen: pd.DataFrame | None) -> tuple[pd.DataFrame
     return marked, last.drop_duplicates(["prefix", "hash"])
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, start, repeated): bit k of ``repeated`` marks the window that starts at word start + k."""
+def dealt_runs(docs: DataFrame) -> DataFrame:
+    """The runs of all documents, each group in one partition and ordered by prefix and doc_id."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bounds = prefix_bounds(texts, size // 6)
+    dealing = deal(texts)
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = runs_of_batch(batch["doc_id"].to_numpy(), batch["text"].to_pylist(), bounds)
+            found = runs_of_batch(batch["doc_id"].to_numpy(), batch["text"].to_pylist(), dealing)
             if found is not None:
                 yield found
 
+    return texts.mapInArrow(find_runs, RUNS).repartition(dealing.groups, "area").sortWithinPartitions("prefix", "doc_id")
+
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, start, repeated): bit k of ``repeated`` marks the window that starts at word start + k."""
+
     def settle_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = None
         for batch in batches:
@@ -172,8 +208,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 marked, seen = settle(batch, seen)
                 yield marked
 
-    runs = texts.mapInArrow(find_runs, RUNS).repartition(len(bounds) + 1, "area").sortWithinPartitions("prefix", "doc_id")
-    return runs.mapInPandas(settle_all, "doc_id long, start long, repeated int")
+    return dealt_runs(docs).mapInPandas(settle_all, "doc_id long, start long, repeated int")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

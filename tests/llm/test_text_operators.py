@@ -129,6 +129,18 @@ def test_repeats_do_not_depend_on_the_number_of_groups(spark, monkeypatch):
     assert [(r["n_words"], r["n_removed"], r["kept_text"]) for r in found] == kept_by_hand(texts)
 
 
+def test_a_frequent_prefix_is_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_WINDOWS", 1500)
+    random.seed(7)
+    texts = [" ".join("the" if random.random() < 0.7 else f"w{random.randrange(500)}" for _ in range(90)) for _ in range(300)]
+    docs = table(spark, texts + texts[:9])
+    runs = repeats.dealt_runs(docs).toPandas()
+    assert runs.groupby("prefix")["windows"].sum().max() <= 1500
+    assert runs.groupby("area")["windows"].sum().max() <= 4 * 1500
+    found = repeats.remove_repeats(docs).orderBy("doc_id").collect()
+    assert [(r["n_words"], r["n_removed"], r["kept_text"]) for r in found] == kept_by_hand(texts + texts[:9])
+
+
 def test_six_shared_words_share_a_fingerprint_hash(spark):
     shared = "one two three four five six"
     texts = [f"a b c {shared} d e", f"{shared} x y z w", None, "", "single", f"a b c {shared} d e"]
