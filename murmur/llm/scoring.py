@@ -4,17 +4,19 @@ The neural model predicts a unit from the one before it: the score of a unit is
 its vector with the previous unit's vector, sent through one matrix, plus a bias. Units are the most
 frequent words, the end of a text, and 256 classes of all other words by their last two bytes; a
 word of a class is then weighted by its count. So every word has a probability, and all sum to one.
+The number of units grows with the square root of the corpus, so that the pairs of units grow as the corpus does.
 
 Training uses noise-contrastive estimation on the counts of all neighbouring units in the corpus,
-a table of fixed size however large the corpus is. The expectation over the noise is exact, as are
-the normalised probabilities, which one product of matrices gives for all contexts.
+read from a file one block of units at a time. The expectation over the noise is exact, as are the
+normalised probabilities: each unit's sum over all that may follow it is computed once.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from tempfile import TemporaryFile
 from zlib import crc32
 
 import numpy as np
@@ -25,9 +27,10 @@ from pyspark.sql import functions as F
 
 from murmur.llm.components import stored
 
-UNITS = 2048
+UNITS = 2048  # at least
 CLASSES = 256
-OWN_UNITS = UNITS - CLASSES
+BLOCK_UNITS = 256
+HELD_PAIRS = 1 << 22  # pairs a task gathers before it counts them
 LISTED_WORDS = 100_000  # counts every task holds; rarer words are looked up with a join
 SIZE = 32
 NOISE = 20  # noise words for each word of the corpus
@@ -51,24 +54,81 @@ class Places(dict):
         return -1 - ending(word)
 
 
-def train(pairs: np.ndarray, steps: int = 100, seed: int = 3) -> np.ndarray:
-    """Natural log probabilities (previous unit, unit) from the counts of neighbouring units."""
+def units_for(tokens: int) -> int:
+    """The number of units for a corpus of so many tokens."""
+    return max(UNITS, int(tokens**0.5))
+
+
+class Pairs:
+    """How often each unit follows each other one, in a temporary file.
+
+    Block k has the units k, k + n, k + 2n and so on, where n is the number of blocks. It comes as the
+    places (row * units + following unit, 32-bit integers) and the values (32-bit floats) of its counts above zero.
+    """
+
+    def __init__(self, units: int, blocks: Iterable[tuple[int, bytes, bytes]]):
+        self.units, self.number = units, -(-units // BLOCK_UNITS)
+        self.file, self.places = TemporaryFile(), {}
+        for block, cells, counts in blocks:
+            self.places[block] = self.file.tell(), len(cells)
+            self.file.write(cells)
+            self.file.write(counts)
+
+    def block(self, k: int) -> np.ndarray:
+        """The counts (unit of the block, following unit)."""
+        found = np.zeros((len(range(k, self.units, self.number)), self.units), np.float32)
+        if k in self.places:
+            start, size = self.places[k]
+            self.file.seek(start)
+            cells = np.frombuffer(self.file.read(size), np.int32)
+            found.ravel()[cells] = np.frombuffer(self.file.read(size), np.float32)
+        return found
+
+
+@dataclass
+class PairModel:
+    moved: np.ndarray  # (unit, SIZE): vectors of previous units, sent through the matrix
+    target: np.ndarray  # (unit, SIZE)
+    bias: np.ndarray
+    log_sums: np.ndarray  # per previous unit, over all that may follow
+
+    def log_chances(self, before: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Natural log probability of each unit after the one before it."""
+        found = self.bias[units] - self.log_sums[before]
+        for at in range(0, len(units), 1 << 14):
+            part = slice(at, at + (1 << 14))
+            found[part] += np.einsum("ij,ij->i", self.moved[before[part]], self.target[units[part]])
+        return found
+
+
+def train(pairs: Pairs, steps: int = 100, seed: int = 3) -> PairModel:
+    """Fit the vectors to the counts of neighbouring units."""
     rng = np.random.default_rng(seed)
-    total = max(1.0, float(pairs.sum()))
-    often = pairs.sum(axis=1)
-    noise = ((pairs.sum(axis=0) + SMOOTHING) / (total + SMOOTHING * UNITS)).astype(np.float32)
+    size, number = pairs.units, pairs.number
+    often, following = np.zeros(size, np.float32), np.zeros(size)
+    for k in range(number):
+        block = pairs.block(k)
+        often[k::number] = block.sum(axis=1)
+        following += block.sum(axis=0)
+    total = max(1.0, float(following.sum()))
+    noise = ((following + SMOOTHING) / (total + SMOOTHING * size)).astype(np.float32)
     log_noise = np.log(NOISE * noise)
-    context, target = (rng.normal(0, 0.1, (UNITS, SIZE)).astype(np.float32) for _ in range(2))
+    context, target = (rng.normal(0, 0.1, (size, SIZE)).astype(np.float32) for _ in range(2))
     parts = [context, np.eye(SIZE, dtype=np.float32), target, np.log(noise)]
     first, second = ([np.zeros_like(p) for p in parts] for _ in range(2))
     for step in range(1, steps + 1):
         context, mix, target, bias = parts
         slopes = [np.zeros_like(p) for p in parts]
-        for at in range(0, UNITS, 256):
-            rows = slice(at, at + 256)
+        for k in range(number):
+            rows, counts = slice(k, None, number), pairs.block(k)
             moved = context[rows] @ mix
-            real = 1 / (1 + np.exp(log_noise - moved @ target.T - bias))  # the chance that a unit is no noise
-            wrong = ((pairs[rows] + (NOISE * often[rows])[:, None] * noise) * real - pairs[rows]) / np.float32(total)
+            wrong = moved @ target.T
+            np.subtract(log_noise - bias, wrong, out=wrong)
+            np.exp(wrong, out=wrong)
+            wrong += 1
+            np.divide(counts + (NOISE * often[rows])[:, None] * noise, wrong, out=wrong)  # times the chance that a unit is no noise
+            wrong -= counts
+            wrong /= np.float32(total)
             through = wrong @ target
             slopes[0][rows] = through @ mix.T
             slopes[1] += context[rows].T @ through
@@ -80,9 +140,12 @@ def train(pairs: np.ndarray, steps: int = 100, seed: int = 3) -> np.ndarray:
             v += 0.001 * (slope * slope - v)
             part -= (rate * m / (np.sqrt(v) + 1e-9)).astype(np.float32)
     context, mix, target, bias = parts
-    scores = context @ mix @ target.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    moved, log_sums = context @ mix, np.empty(size, np.float32)
+    for at in range(0, size, BLOCK_UNITS):
+        scores = moved[at : at + BLOCK_UNITS] @ target.T + bias
+        highest = scores.max(axis=1)
+        log_sums[at : at + BLOCK_UNITS] = highest + np.log(np.exp(scores - highest[:, None]).sum(axis=1))
+    return PairModel(moved, target, bias, log_sums)
 
 
 @dataclass
@@ -92,6 +155,7 @@ class Corpus:
     counts: DataFrame  # word, ending, n
     tokens: int
     distinct: int
+    own_units: int  # words that are units themselves
     places: Places
     listed: np.ndarray  # counts of the listed words
     endings: np.ndarray  # their classes
@@ -99,8 +163,8 @@ class Corpus:
 
     def units(self, places: np.ndarray) -> np.ndarray:
         """The unit of each word: its rank if that is low enough, else its class."""
-        classes = np.where(places < 0, -1 - places, self.endings[np.maximum(places, 0)]) + OWN_UNITS
-        return np.where((places >= 0) & (places < OWN_UNITS), places, classes)
+        classes = np.where(places < 0, -1 - places, self.endings[np.maximum(places, 0)]) + self.own_units
+        return np.where((places >= 0) & (places < self.own_units), places, classes)
 
 
 def count_words(training: DataFrame, path: str) -> Corpus:
@@ -116,39 +180,55 @@ def count_words(training: DataFrame, path: str) -> Corpus:
     found = training.select(F.col("text").cast("string")).mapInPandas(count, "word binary, ending int, n long")
     counts = stored(found.groupBy("word", "ending").agg(F.sum("n").alias("n")), f"{path}/counts")
     classes = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    listed = counts.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toPandas()
+    tokens = sum(r["n"] for r in classes)
+    own_units = units_for(tokens) - CLASSES
+    listed = counts.orderBy(F.desc("n"), "word").limit(max(LISTED_WORDS, own_units)).toPandas()
     numbers, endings = listed["n"].to_numpy(np.int64), listed["ending"].to_numpy(np.int64)
     sizes = np.full(CLASSES, SMOOTHING)
     for row in classes:
         sizes[row["ending"]] += row["n"] + SMOOTHING * row["words"]
-    np.subtract.at(sizes, endings[:OWN_UNITS], numbers[:OWN_UNITS] + SMOOTHING)
+    np.subtract.at(sizes, endings[:own_units], numbers[:own_units] + SMOOTHING)
     places = Places({bytes(w): k for k, w in enumerate(listed["word"])})
     pad = 0 if len(numbers) else 1
     return Corpus(
-        counts, sum(r["n"] for r in classes), sum(r["words"] for r in classes), places,
+        counts, tokens, sum(r["words"] for r in classes), own_units, places,
         np.pad(numbers, (0, pad)), np.pad(endings, (0, pad)), np.maximum(sizes, SMOOTHING),
     )
 
 
-def count_pairs(training: DataFrame, corpus: Corpus) -> np.ndarray:
+def count_pairs(training: DataFrame, corpus: Corpus) -> Pairs:
     """How often each unit follows each other one in all training texts; a text starts after an end."""
-    places, units = corpus.places, held(corpus).units
+    places, units, size = corpus.places, held(corpus).units, corpus.own_units + CLASSES
+    number = -(-size // BLOCK_UNITS)
+
+    def counted(pairs: list[np.ndarray]) -> pd.DataFrame:
+        pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+        return pd.DataFrame({"pair": pair, "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.zeros(UNITS * UNITS, np.int64)
+        pairs, waiting = [], 0
         for batch in batches:
             for text in batch["text"]:
                 words = [END, *words_of(text)]
                 found = units(np.fromiter(map(places.__getitem__, words), np.int64, len(words)))
-                np.add.at(pairs, found[:-1] * UNITS + found[1:], 1)
-        used = np.flatnonzero(pairs)
-        yield pd.DataFrame({"pair": used.astype(np.int32), "n": pairs[used]})
-
-    found = training.select(F.col("text").cast("string")).mapInPandas(count, "pair int, n long")
-    table = found.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most UNITS * UNITS rows
-    pairs = np.zeros(UNITS * UNITS, np.float32)
-    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
-    return pairs.reshape(UNITS, UNITS)
+                pairs.append(found[:-1] * size + found[1:])
+                waiting += len(words)
+                if waiting > HELD_PAIRS:
+                    yield counted(pairs)
+                    pairs, waiting = [], 0
+        if pairs:
+            yield counted(pairs)
+
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        before, after = np.divmod(block["pair"].to_numpy(), size)
+        cells = (before // number * size + after).astype(np.int32).tobytes()
+        return pd.DataFrame({"block": [before[0] % number], "cells": [cells], "counts": [block["n"].to_numpy(np.float32).tobytes()]})
+
+    found = training.select(F.col("text").cast("string")).mapInPandas(count, "pair long, n long")
+    summed = found.groupBy("pair").agg(F.sum("n").alias("n"))
+    block = F.floor(F.col("pair") / size) % number
+    packed = summed.groupBy(block.alias("part")).applyInPandas(pack, "block int, cells binary, counts binary")
+    return Pairs(size, packed.toLocalIterator())
 
 
 def held(corpus: Corpus) -> Corpus:
@@ -164,12 +244,11 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str) -> DataFrame:
     scored one by one; other columns are not read. ``path`` is a new shared folder.
     """
     corpus = count_words(training, path)
-    log_units = (train(count_pairs(training, corpus)) / np.log(10)).astype(np.float32)
-    light, shared = held(corpus), docs.sparkSession.sparkContext.broadcast(log_units)
+    light, shared = held(corpus), docs.sparkSession.sparkContext.broadcast(train(count_pairs(training, corpus)))
     schema = "row long, doc_id long, n_tokens long, n_known long, base double, score double, word binary, n long"
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        row, chances = TaskContext.get().partitionId() << 40, shared.value
+        row, model = TaskContext.get().partitionId() << 40, shared.value
         logs, class_logs = np.log10(light.listed + SMOOTHING), np.log10(light.class_sizes)
         for batch in batches:
             rows, rare = [], []
@@ -177,10 +256,11 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str) -> DataFrame:
                 words = words_of(text)
                 places = np.fromiter(map(light.places.__getitem__, words), np.int64, len(words))
                 units = light.units(places)
-                listed, in_class = places >= 0, units >= OWN_UNITS
+                listed, in_class = places >= 0, units >= light.own_units
                 base = logs[places[listed]].sum()
                 before = np.append(light.places[END] if light.tokens else 0, units[:-1])
-                own = chances[before, units].sum(dtype=float) - class_logs[units[in_class] - OWN_UNITS].sum()
+                own = model.log_chances(before, units).sum(dtype=float) / np.log(10)
+                own -= class_logs[units[in_class] - light.own_units].sum()
                 own += logs[places[listed & in_class]].sum()
                 rows.append((row, doc, len(words), int(listed.sum()), base, own, b" %d" % row, 0))
                 rare += [(row, words[k]) for k in np.flatnonzero(~listed)]

@@ -77,9 +77,27 @@ def test_scores_follow_the_counts_and_context_helps(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
-def test_model_probabilities_sum_to_one():
-    pairs = np.random.default_rng(0).poisson(0.01, (scoring.UNITS, scoring.UNITS)).astype(np.float32)
-    assert np.allclose(np.exp(scoring.train(pairs, steps=3)).sum(axis=1), 1, atol=1e-3)
+@pytest.mark.parametrize("units", [scoring.UNITS, scoring.UNITS + 100])
+def test_model_probabilities_sum_to_one(units):
+    pairs = np.random.default_rng(0).poisson(0.01, (units, units)).astype(np.float32)
+    number = -(-units // scoring.BLOCK_UNITS)
+    cells = [np.flatnonzero(pairs[k::number]).astype(np.int32) for k in range(number)]
+    blocks = [(k, own.tobytes(), pairs[k::number].ravel()[own].tobytes()) for k, own in enumerate(cells)]
+    stored = scoring.Pairs(units, blocks)
+    assert all((stored.block(k) == pairs[k::number]).all() for k in range(number))
+    model, every = scoring.train(stored, steps=3), np.arange(units)
+    sums = [np.exp(model.log_chances(np.full(units, before), every)).sum() for before in every]
+    assert np.allclose(sums, 1, atol=1e-3)
+
+
+def test_larger_corpora_have_more_units(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "UNITS", 300)
+    texts = [" ".join(f"w{random.randrange(900)}" for _ in range(5000)) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    small, large = (scoring.count_words(part, new_run_dir(spark, "test-units")) for part in (docs.limit(2), docs))
+    assert small.own_units + scoring.CLASSES == 300 and large.own_units + scoring.CLASSES == 632
+    pairs = scoring.count_pairs(docs, large)
+    assert sum(pairs.block(k).sum() for k in range(pairs.number)) == large.tokens == 80 * 5001
 
 
 def test_components_equal_brute_force(spark):
