@@ -7,6 +7,8 @@ two texts share therefore put at least one equal hash into both fingerprints.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +82,25 @@ def as_text(fingerprint: Column) -> Column:
     )
 
 
+def bucket_of(ids: DataFrame) -> Column:
+    """Number buckets of about a thousand documents in the order of doc_id, however the ids are spread; a null id gives -1.
+
+    The bounds are looked up in two steps, first among lists of bounds and then in one list.
+    """
+    buckets = -(-ids.count() // BUCKET_DOCS)
+    if buckets < 2:
+        return F.when(F.col("doc_id").isNull(), -1).otherwise(0).cast("long")
+    shares = [k / buckets for k in range(1, buckets)]
+    found = ids.agg(F.percentile_approx("doc_id", shares, max(10_000, 4 * buckets))).first()[0] or []
+    bounds, side = sorted(set(found)), int(buckets**0.5) + 1
+    lists = [bounds[at : at + side] for at in range(0, len(bounds), side)]
+    starts = F.from_json(F.lit(json.dumps([own[0] for own in lists])), "array<bigint>")
+    number = F.size(F.filter(starts, lambda b: b <= F.col("doc_id")))
+    own = F.get(F.from_json(F.lit(json.dumps(lists)), "array<array<bigint>>"), number - 1)
+    place = F.when(number > 0, number * side + F.size(F.filter(own, lambda b: b <= F.col("doc_id")))).otherwise(0)
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(place).cast("long")
+
+
 def with_next(docs: DataFrame, path: str) -> DataFrame:
     """Add own, next_text and next_own: fingerprints, and the text of the document with the next higher doc_id.
 
@@ -88,10 +109,7 @@ def with_next(docs: DataFrame, path: str) -> DataFrame:
     ``path`` is a new shared folder.
     """
     ids = docs.select("doc_id")
-    span = ids.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
-    low, high = span["low"] or 0, span["high"] or 0
-    width = max(1, (high - low + 1) * BUCKET_DOCS // max(1, span["n"]))
-    bucket = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("long")
+    bucket = bucket_of(ids)
 
     firsts = ids.withColumn("bucket", bucket).groupBy("bucket").agg(F.min("doc_id").alias("first"))
     order = Window.orderBy("bucket")

@@ -150,6 +150,16 @@ def test_six_shared_words_share_a_fingerprint_hash(spark):
     assert rows[0]["own"] == rows[5]["own"]
 
 
+def test_buckets_are_even_for_uneven_ids(spark, monkeypatch):
+    monkeypatch.setattr(winnowing, "BUCKET_DOCS", 10)
+    ids = [None, -5, *range(500), 10**15]
+    docs = spark.createDataFrame([(k, f"text {k} of many words") for k in ids], "doc_id long, text string")
+    placed = docs.select("doc_id", winnowing.bucket_of(docs.select("doc_id")).alias("bucket")).orderBy("doc_id").toPandas()
+    assert placed["bucket"].is_monotonic_increasing and placed["bucket"].value_counts().max() <= 20
+    followed = winnowing.with_next(docs, new_run_dir(spark, "test-buckets")).orderBy("doc_id").collect()
+    assert [r["next_text"] for r in followed] == [f"text {k} of many words" for k in ids[1:] + ids[:1]]
+
+
 def test_edited_texts_take_their_end_from_the_next_document(spark):
     texts = ["abcdefgh", None, "x", "12345678 9", "🙂" * 9]
     compared = winnowing.compare_with_edits(table(spark, texts), new_run_dir(spark, "test-fingerprints"))
