@@ -22,7 +22,7 @@ UNKNOWN = "und"
 UNITS = 8
 WINDOW = 128
 SAMPLE_PER_LANGUAGE = 500
-MOST_LANGUAGES = 64
+SAMPLE_ROWS = 32_000  # of all languages
 SAMPLE_CHARS = 600
 SLAB_BYTES = 1 << 20
 
@@ -167,8 +167,9 @@ def document_probabilities(model: LanguageModel, texts: list[bytes]) -> np.ndarr
             WINDOW, np.repeat([len(t) for t in slab], windows) - WINDOW * np.concatenate([np.arange(n) for n in windows])
         )
         owner = np.repeat(np.arange(start, stop), windows)
-        for at in range(0, len(columns), SLAB_BYTES // WINDOW):
-            part = slice(at, at + SLAB_BYTES // WINDOW)
+        at_once = max(1, SLAB_BYTES // WINDOW * 4 // max(4, len(model.languages)))  # scores take room for each language
+        for at in range(0, len(columns), at_once):
+            part = slice(at, at + at_once)
             steps = np.ascontiguousarray(columns[part].T)
             inside = np.arange(WINDOW)[:, None] < real[part]
             pooled = np.einsum("tlb,tb->bl", position_probabilities(model, steps), inside.astype(np.float32))
@@ -180,13 +181,13 @@ def document_probabilities(model: LanguageModel, texts: list[bytes]) -> np.ndarr
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Train on rows with doc_id, text and a lang that is neither null nor ``und``.
 
-    At most ``per_language`` documents of each of the most frequent languages are drawn, and of each
+    Every lang is learned. About ``per_language`` documents of each are drawn, fewer if there are many languages, and of each
     a stretch of ``SAMPLE_CHARS`` characters at a place that its id decides.
     """
     rows = labelled.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     rows = rows.where(F.col("text").isNotNull() & (F.col("lang") != UNKNOWN))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int") + 1
-    drawn = sample_per_class(rows, "lang", per_language, MOST_LANGUAGES)
+    drawn = sample_per_class(rows, "lang", per_language, SAMPLE_ROWS)
     sample = drawn.select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).collect()
     sample.sort(key=lambda r: (r["doc_id"], r["text"]))
     return train([r["text"].encode() for r in sample], [r["lang"] for r in sample])

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FEWEST_ROWS = 20
+
 
 def remainder(doc_id: str, parts: int) -> Column:
     """crc32 of the id's decimal text, modulo ``parts``; a null id gives 0."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts, F.lit(0))
 
 
-def sample_per_class(df: DataFrame, label: str, per_class: int, most_classes: int) -> DataFrame:
-    """About ``per_class`` rows of each of the ``most_classes`` most frequent labels, chosen by a hash of doc_id.
+def sample_per_class(df: DataFrame, label: str, per_class: int, most_rows: int) -> DataFrame:
+    """About ``per_class`` rows of each label, chosen by a hash of doc_id.
 
-    The result never has more than twice ``per_class * most_classes`` rows.
+    Where that would be more than ``most_rows`` in all, each label gives fewer, but still ``FEWEST_ROWS``
+    if it has them. The result never has more than twice the rows so allowed.
     """
-    sizes = df.groupBy(label).count().orderBy(F.desc("count"), label).limit(most_classes).collect()
+    sizes = df.groupBy(label).count().collect()
+    per_class = min(per_class, max(FEWEST_ROWS, most_rows // max(1, len(sizes))))
+    shares = F.from_json(F.lit(json.dumps({str(r[label]): per_class / r["count"] for r in sizes})), "map<string,double>")
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    chosen = [(F.col(label) == F.lit(row[label])) & (draw < per_class / row["count"]) for row in sizes]
-    return df.where(reduce(Column.__or__, chosen, F.lit(False))).limit(2 * per_class * most_classes)
+    return df.where(draw < F.try_element_at(shares, F.col(label).cast("string"))).limit(2 * per_class * len(sizes))

@@ -219,7 +219,7 @@ def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel
         return pd.Series([word_rows(t).tobytes() for t in texts], dtype=object)
 
     rows = labelled.where("toxic IN (0, 1)").where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS)
-    drawn = sample_per_class(rows.select("doc_id", "text", "lang", "toxic"), "toxic", per_class, 2)
+    drawn = sample_per_class(rows.select("doc_id", "text", "lang", "toxic"), "toxic", per_class, 2 * per_class)
     words = F.pandas_udf(hashed, "binary")("text")
     sample = sorted(drawn.select("doc_id", "lang", "toxic", words.alias("words")).collect(), key=lambda r: (r["doc_id"], r["words"]))
     docs = [np.frombuffer(r["words"], np.uint16).reshape(-1, len(BEGINNINGS)) for r in sample]

@@ -31,6 +31,15 @@ def test_languages_of_unseen_texts(spark):
     assert language.add_language(docs.limit(0), language.fit(docs.limit(0))).count() == 0
 
 
+def test_every_language_is_learned(spark):
+    # each made-up language has one letter of its own
+    rows = [(100 * k + n, chr(0x4E00 + 67 * k) * 40, f"l{k}") for k in range(70) for n in range(2 + (k < 35))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs)
+    assert set(model.languages) == {f"l{k}" for k in range(70)}
+    assert language.add_language(docs, model).where("lang = lang_pred").count() > 0.9 * len(rows)
+
+
 @pytest.mark.parametrize("lang", [None, "und"])
 def test_documents_without_a_known_language_stay(spark, lang):
     texts = [*texts_of("aa", 5), None, "", "12 !?"]
