@@ -23,12 +23,16 @@ BLOCK_QUERIES = 1 << 14
 
 
 def sign_code(vector: Column) -> Column:
-    """A 64-bit code: bit i is set where value i of the vector is above zero; null and missing values are not."""
+    """A 64-bit code: bit i is set where value i of the vector is above zero; null and missing values are not.
+
+    A vector with more than 64 values raises an error, since a code of its beginning would give wrong neighbours.
+    """
     one = F.lit(1).cast("long")
     bits = F.transform(
         F.slice(vector, 1, BITS), lambda v, i: F.when(v > 0, F.call_function("shiftleft", one, i)).otherwise(F.lit(0))
     )
-    return F.when(vector.isNotNull(), F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
+    too_long = F.raise_error(F.concat(F.lit("a code holds 64 values, the vector has "), F.size(vector).cast("string")))
+    return F.when(F.size(vector) > BITS, too_long.cast("long")).when(vector.isNotNull(), F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
 
 
 @lru_cache(maxsize=None)

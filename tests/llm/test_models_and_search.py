@@ -176,6 +176,11 @@ def test_nearest_codes_equal_brute_force(spark):
     assert hamming.nearest_codes(table.limit(0), table).count() == 0
 
 
+def test_vectors_longer_than_a_code_are_refused(spark):
+    vectors = spark.createDataFrame([([1.0] * 65,)], "v array<double>")
+    with pytest.raises(Exception, match="the vector has 65"):
+        vectors.select(hamming.sign_code(F.col("v"))).collect()
+
 
 @pytest.mark.parametrize("width", [1, 2, 5])
 def test_shingles_are_the_distinct_runs_of_words(width):
