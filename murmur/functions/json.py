@@ -18,19 +18,19 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 MAX_EPOCH_SECOND = 9_223_372_036_854
 
 
-# Stands after the value while it is parsed; text left over after the value keeps it from its place.
-END_OF_VALUE = "end of value"
-
-
 def parse_wrapped(value: Column) -> Column:
-    """Binary message value -> Variant list of the value and ``END_OF_VALUE``; null for null, invalid UTF-8 or bad JSON."""
-    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_OF_VALUE}"]'))
+    """Binary message value -> Variant list of the value and its hash; null for null, invalid UTF-8 or bad JSON.
+
+    The parser ignores what follows a complete value. The hash stands after the value, so text left over
+    keeps it from its place, and no message can bring the hash of itself along.
+    """
+    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
     return F.when(F.is_valid_utf8(value), F.try_parse_json(wrapped))
 
 
-def unwrap(parsed: Column) -> Column:
+def unwrap(parsed: Column, value: Column) -> Column:
     """The value of a wrapped list, or null when anything but blanks follows it in the message."""
-    ended = F.try_variant_get(parsed, "$[1]", "string") == END_OF_VALUE
+    ended = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(value)
     return F.when(ended, F.try_variant_get(parsed, "$[0]", "variant"))
 
 

@@ -21,7 +21,8 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 def _parse(df: DataFrame) -> DataFrame:
     """Add the parsed value; later steps read its fields and never parse again."""
-    return df.withColumn("_parsed", J.parse_wrapped(F.col("value"))).withColumn("_v", J.unwrap(F.col("_parsed")))
+    parsed = df.withColumn("_parsed", J.parse_wrapped(F.col("value")))
+    return parsed.withColumn("_v", J.unwrap(F.col("_parsed"), F.col("value")))
 
 
 def _typed(parsed: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
@@ -49,34 +50,35 @@ def _event_fields(v: Column) -> dict[str, Column]:
     }
 
 
-def failure_reason(topic: Column, value: Column, v: Column) -> Column:
-    """Why a tracking record cannot be decoded, or null when it can.
+def _checked(messages: DataFrame, keep: list[str], text: bool = False) -> DataFrame:
+    """Columns ``keep``, value, the typed fields of both topics, and the reason why a tracking record cannot be decoded.
 
-    Field checks come first; only a record that fails one is asked whether it
-    is an object at all, so valid records never pay for that check.
+    The reason is null for valid records and for other topics. It reads the finished fields, and only a record
+    that misses one is asked whether it is an object at all. The tweet comes only with ``text``.
     """
-    ts_bad = ~J.is_integer(v, "timestamp")
-    ts_range = ~J.in_timestamp_range(F.variant_get(v, "$['timestamp']", "bigint"))
-    text_bad = (
-        F.when(~J.is_integer(v, "tweet_id"), F.lit("tweet_id missing or not an integer"))
-        .when(ts_bad, F.lit("timestamp missing or not an integer"))
-        .when(ts_range, F.lit("timestamp out of range"))
+    parsed = _parse(messages.select(*keep, "value"))
+    topic, value = F.col("topic"), F.col("value")
+    own = {"tweet_id": TEXT_TOPIC, "tweet": TEXT_TOPIC, "event_type": EVENT_TOPIC}
+    fields = _text_fields(F.col("_v")) | _event_fields(F.col("_v"))
+    if not text:
+        del fields["tweet"]
+    fields = {name: F.when(topic == own[name], field) if name in own else field for name, field in fields.items()}
+    found = _typed(parsed, [*keep, "value", "_v"], fields)
+    field_bad = (
+        F.when((topic == TEXT_TOPIC) & F.col("tweet_id").isNull(), "tweet_id missing or not an integer")
+        .when((topic == EVENT_TOPIC) & F.col("event_type").isNull(), "event_type missing or not a string")
+        .when(F.col("epoch").isNull(), "timestamp missing or not an integer")
+        .when(~J.in_timestamp_range(F.col("epoch")), "timestamp out of range")
     )
-    event_bad = (
-        F.when(~J.is_string(v, "event_type"), F.lit("event_type missing or not a string"))
-        .when(ts_bad, F.lit("timestamp missing or not an integer"))
-        .when(ts_range, F.lit("timestamp out of range"))
-    )
-    field_bad = F.when(topic == TEXT_TOPIC, text_bad).when(topic == EVENT_TOPIC, event_bad)
-    not_object = ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    return (
-        F.when(value.isNull(), F.lit("null value"))
-        .when(F.length(value) == 0, F.lit("empty value"))
-        .when(~F.is_valid_utf8(value), F.lit("value is not UTF-8"))
-        .when(v.isNull(), F.lit("value is not JSON"))
-        .when(field_bad.isNotNull() & not_object, F.lit("JSON value is not an object"))
-        .otherwise(field_bad)
+    no_object = (
+        F.when(value.isNull(), "null value")
+        .when(F.length(value) == 0, "empty value")
+        .when(~F.is_valid_utf8(value), "value is not UTF-8")
+        .when(F.col("_v").isNull(), "value is not JSON")
+        .when(~F.schema_of_variant("_v").startswith("OBJECT"), "JSON value is not an object")
     )
+    reason = F.when(topic.isin(*TRACKING_TOPICS) & field_bad.isNotNull(), F.coalesce(no_object, field_bad))
+    return found.withColumn("reason", reason).drop("_v")
 
 
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
@@ -103,24 +105,15 @@ def decode_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     columns rather than whole messages. ``carry`` names envelope columns to keep
     (such as the broker timestamp).
     """
-    v = F.col("_v")
-    topic = F.col("topic")
-    reason = failure_reason(topic, F.col("value"), v)
-    text = _text_fields(v)
-    event = _event_fields(v)
-    ok = reason.isNull()
-    epoch = F.when(topic == TEXT_TOPIC, text["epoch"]).otherwise(event["epoch"])
-    parsed = (
-        _parse(messages.where(topic.isin(*TRACKING_TOPICS)).select("topic", "partition", "offset", "value", *carry))
+    topic, ok = F.col("topic"), F.col("reason").isNull()
+    found = _checked(messages.where(topic.isin(*TRACKING_TOPICS)), [*RECORD_KEY, *carry], text=True)
+    return found.select(
+        *RECORD_KEY, *carry,
+        *[F.when(ok, F.col(name)).alias(name) for name in ("tweet_id", "tweet", "event_type")],
+        F.when(ok, F.timestamp_seconds("epoch")).alias("ts"),
+        "reason",
+        F.when(~ok, F.col("value")).alias("value"),
     )
-    return _typed(parsed, ["topic", "partition", "offset", *carry], {
-        "tweet_id": F.when(ok & (topic == TEXT_TOPIC), text["tweet_id"]),
-        "tweet": F.when(ok & (topic == TEXT_TOPIC), text["tweet"]),
-        "event_type": F.when(ok & (topic == EVENT_TOPIC), event["event_type"]),
-        "ts": F.when(ok, F.timestamp_seconds(epoch)),
-        "reason": reason,
-        "value": F.when(~ok, F.col("value")),
-    })
 
 
 def text_views_of(records: DataFrame) -> DataFrame:
@@ -185,10 +178,8 @@ def quarantine(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     text view, a valid event, or a row here. Only bad records reach the
     de-duplication shuffle.
     """
-    tracked = messages.where(F.col("topic").isin(*TRACKING_TOPICS)).select("topic", "partition", "offset", "value")
-    reason = failure_reason(F.col("topic"), F.col("value"), F.col("_v"))
-    out = _typed(_parse(tracked), ["topic", "partition", "offset", "value"], {"reason": reason})
-    out = out.where(F.col("reason").isNotNull())
+    tracked = messages.where(F.col("topic").isin(*TRACKING_TOPICS))
+    out = _checked(tracked, RECORD_KEY).where(F.col("reason").isNotNull()).select(*RECORD_KEY, "value", "reason")
     return distinct_records(out) if dedupe else out
 
 
@@ -198,14 +189,9 @@ def topic_audit(messages: DataFrame) -> DataFrame:
     One pass: records are de-duplicated on (topic, partition, offset) keeping the
     copy count, then summed per topic.
     """
-    tracked = F.col("topic").isin(*TRACKING_TOPICS)
     per_record = (
-        _parse(messages.select("topic", "partition", "offset", "value"))
-        .withColumn(
-            "bad",
-            F.when(tracked, failure_reason(F.col("topic"), F.col("value"), F.col("_v")).isNotNull())
-            .otherwise(F.lit(False)),
-        )
+        _checked(messages, RECORD_KEY)
+        .select(*RECORD_KEY, F.col("reason").isNotNull().alias("bad"))
         .groupBy(*RECORD_KEY)
         .agg(F.count(F.lit(1)).alias("copies"), F.max("bad").alias("bad"))
     )

@@ -144,9 +144,12 @@ def test_text_after_the_object_makes_a_message_invalid(spark):
     # values made up for the test
     good = b' {"tweet_id": 1, "timestamp": 1} \n'
     bad = [b'{"tweet_id":1,"timestamp":1} junk', b'{"tweet_id":1,"timestamp":1}{"tweet_id":1,"timestamp":1}',
-           b'{"tweet_id":1,"timestamp":1}}', b'{"tweet_id":1,"timestamp":1},{}', b'{"tweet_id":1,"timestamp":1}],[']
+           b'{"tweet_id":1,"timestamp":1}}', b'{"tweet_id":1,"timestamp":1},{}', b'{"tweet_id":1,"timestamp":1}],[',
+           b'{"tweet_id":1,"timestamp":1},"end of value"', b'{"tweet_id":1,"timestamp":1},1],[{}']
     rows = [("tracking-tweets", 0, k, value) for k, value in enumerate([good, *bad])]
     messages = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
     assert [r.offset for r in decode.decode_text_views(messages).collect()] == [0]
     quarantined = decode.quarantine(messages).collect()
-    assert sorted((r.offset, r.reason) for r in quarantined) == [(k, "value is not JSON") for k in range(1, 6)]
+    assert sorted((r.offset, r.reason) for r in quarantined) == [(k, "value is not JSON") for k in range(1, 8)]
+    assert [r.offset for r in decode.decode_records(messages).where("reason IS NULL").collect()] == [0]
+    assert decode.topic_audit(messages).first()["n_bad"] == 7

@@ -93,13 +93,12 @@ def test_serve_dashboard_sections(spark, sf001):
     assert labels <= {"positive", "negative"}
 
 
-@pytest.mark.parametrize("job", ["decode_text_views", "decode_events", "quarantine_messages"])
-def test_each_message_is_parsed_once(spark, sf0001, job):
+@pytest.mark.parametrize("step", ["decode_text_views", "decode_events", "decode_records", "quarantine", "topic_audit"])
+def test_each_message_is_parsed_once(spark, sf0001, step):
     from murmur.operators import decode
     from murmur.plans import common
 
-    steps = {"quarantine_messages": decode.quarantine}.get(job) or getattr(decode, job)
-    plan = steps(common.messages(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    plan = getattr(decode, step)(common.messages(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parse_json") + plan.count("parseJson") == 1
 
 

@@ -49,7 +49,7 @@ def test_one_far_future_date_drops_no_other_view(spark, scratch):
     src = os.path.join(scratch, "src")
     view = text_view(1, 1, B)
     ahead = view | {"value": view["value"].replace(b"%d" % B, b"%d" % (B * 1000))}  # made-up: milliseconds sent as seconds
-    write_batches(src, [[text_view(0, 1, B), ahead], [text_view(2, 1, B + 60)], [text_view(3, 1, B + 120)]])
+    write_batches(src, [[text_view(0, 1, B), ahead, ahead], [text_view(2, 1, B + 60), ahead], [text_view(3, 1, B + 120)]])
     q, store, left_out = jobs.start_bounded_text_counts(spark, _stream(spark, src), jobs.StreamPaths(f"{scratch}/job"),
                                                         trigger=DRAIN)
     _run(q)
