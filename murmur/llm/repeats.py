@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ SPAN = WINDOW - PREFIX + 1  # prefixes in a window
 GROUP_WINDOWS = 2_000_000
 SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 4000
 HASH_BYTES = 6
+SLICE_BYTES = 4_000_000  # of text looked at together; this bounds memory and never changes the result
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 RUNS = "area int, prefix long, doc_id long, start long, windows int, repeated int, hashes binary"
@@ -135,6 +137,14 @@ def runs_of_batch(doc_ids: np.ndarray, texts: list[str | None], dealing: Dealing
     )
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch (doc_id, text) so that each part has ``SLICE_BYTES`` of text or a single document."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_BYTES
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, stop in zip(starts, [*starts[1:], len(part)]):
+        yield batch.slice(start, stop - start)
+
+
 def deal(docs: DataFrame) -> Dealing:
     """Cut the suffixes into groups of about ``GROUP_WINDOWS``, judged by stretches of texts from the whole corpus."""
     size, number = docs.agg(F.sum(F.octet_length("text")), F.count("text")).first()
@@ -190,7 +200,7 @@ def dealt_runs(docs: DataFrame) -> DataFrame:
     dealing = deal(texts)
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             found = runs_of_batch(batch["doc_id"].to_numpy(), batch["text"].to_pylist(), dealing)
             if found is not None:
                 yield found

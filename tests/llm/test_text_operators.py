@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -168,3 +169,13 @@ def test_edited_texts_take_their_end_from_the_next_document(spark):
         edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
         assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         assert 0 <= row["near_next"] <= 1 and 0 <= row["near_edited"] <= 1
+
+
+def test_large_batches_are_read_in_slices_of_bounded_size():
+    texts = ["word " * 500] * 10_000 + [None, "", "long " * 2_000_000, "end"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    parts = list(repeats.slices(batch))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    sizes = [[len(t or "") for t in part["text"].to_pylist()] for part in parts]
+    assert all(sum(size) <= repeats.SLICE_BYTES + 2500 or len([s for s in size if s > 2500]) == 1 for size in sizes)
+    assert list(repeats.slices(batch.slice(0, 0))) == []
