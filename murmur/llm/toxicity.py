@@ -23,7 +23,7 @@ SIZE = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 SAMPLE_PER_CLASS = 1500
-SAMPLE_CHARS = 60_000  # longer documents are not drawn for training
+SAMPLE_WORDS = 10_000  # learned from a longer document, beginning at a place that its words decide
 LEAST_STEPS = 450  # small samples are gone through more often
 FEWEST_DOCS = 12  # words in fewer training documents keep a neutral embedding
 
@@ -209,21 +209,29 @@ def calibrate(model: ToxicityModel, docs: list[np.ndarray], toxic: np.ndarray, a
         model.thresholds[k] = shared if own is None else own
 
 
-def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Train on rows with doc_id, text, lang and toxic (0 or 1): at most ``per_class`` documents of each class.
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
+    """Train on documents (doc_id, text, lang) that labels (doc_id, toxic: 0 or 1) mark: about ``per_class`` of each class.
 
-    lang only serves to learn how each language looks; scores never read it.
+    The sample is drawn from the labels alone, so only the few documents in it are looked up, and no text is
+    shuffled. lang only serves to learn how each language looks; scores never read it. Other columns are not read.
     """
 
     def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([word_rows(t).tobytes() for t in texts], dtype=object)
-
-    rows = labelled.where("toxic IN (0, 1)").where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS)
-    drawn = sample_per_class(rows.select("doc_id", "text", "lang", "toxic"), "toxic", per_class, 2 * per_class)
+        found = []
+        for rows in map(word_rows, texts):
+            start = int(rows[:, 0].sum()) % max(1, len(rows) - SAMPLE_WORDS)
+            found.append(rows[start : start + SAMPLE_WORDS].tobytes())
+        return pd.Series(found, dtype=object)
+
+    known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
+    drawn = sample_per_class(known, "toxic", per_class, 2 * per_class)
+    texts = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
     words = F.pandas_udf(hashed, "binary")("text")
-    sample = sorted(drawn.select("doc_id", "lang", "toxic", words.alias("words")).collect(), key=lambda r: (r["doc_id"], r["words"]))
-    docs = [np.frombuffer(r["words"], np.uint16).reshape(-1, len(BEGINNINGS)) for r in sample]
-    return train(docs, np.array([r["toxic"] for r in sample], float), [r["lang"] for r in sample])
+    # the sample has at most four rows for each of ``per_class``
+    found = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "lang", "toxic", words.alias("words")).collect()
+    sample = sorted(found, key=lambda r: (r["doc_id"], r["words"]))
+    parsed = [np.frombuffer(r["words"], np.uint16).reshape(-1, len(BEGINNINGS)) for r in sample]
+    return train(parsed, np.array([r["toxic"] for r in sample], float), [r["lang"] for r in sample])
 
 
 def add_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -55,7 +55,7 @@ def test_toxic_words_are_learned_anywhere_in_a_text(spark):
 
     rows = [(k, text(k % 2), "aa" if k % 10 else None, k % 2) for k in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
-    model = toxicity.fit(docs)
+    model = toxicity.fit(docs, docs)
     unseen = [(k % 2, text(k % 2)) for k in range(100)] + [(0, None), (0, ""), (1, text(0) * 200 + " GRUBFACE!")]
     found = toxicity.add_toxicity(spark.createDataFrame(unseen, "toxic int, text string"), model).collect()
     assert sum(r["toxic"] == r["predicted"] for r in found) >= len(unseen) - 2
@@ -189,3 +189,27 @@ def test_shingles_are_the_distinct_runs_of_words(width):
         runs = {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} - {()}
         assert len(minhash.shingle_set(text, width)) == len(runs)
     assert minhash.shingle_set("a b c", width).tolist() != minhash.shingle_set("b a c", width).tolist() or width == 1
+
+
+def test_toxicity_is_learned_from_long_texts_too(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_WORDS", 40)
+    texts = [" ".join(f"w{random.randrange(99)}" if j % 9 or k % 2 == 0 else "grubface" for j in range(200)) for k in range(300)]
+    docs = spark.createDataFrame([(k, t, "aa", k % 2) for k, t in enumerate(texts)], "doc_id long, text string, lang string, toxic int")
+    found = toxicity.add_toxicity(docs, toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic")))
+    assert found.where("toxic = predicted").count() > 290
+
+
+def test_pipeline_stages_keep_columns_named_like_results(spark, tmp_path):
+    shared = " ".join(f"shared{k}" for k in range(30))
+    texts = [f"{t} {shared if k < 9 else ''}" for k, t in enumerate(texts_of("aa", 80))]
+    own = "score string, n_words int, predicted string, toxic string, document int, lang_pred int, n_removed int"
+    rows = [(k, t, "aa", "web", len(t), "mine", 7, "p", "t", k, 1, 2) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {own}")
+    docs.select("doc_id", F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.schema.simpleString() == docs.schema.simpleString()
+        assert {r["doc_id"]: r[5:] for r in kept.collect()}.items() <= {r[0]: r[5:] for r in rows}.items()
+    assert kept.where("text LIKE '%shared%'").count() == 1
+    ids = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).first()
+    assert len(ids["ids"]) == 4 * ids["length"]
