@@ -2,7 +2,7 @@
 
 Every stage takes (spark, docs, sf_dir) and returns a table; each result is written to the shared
 folder and read back as the next stage's documents, so a lost executor costs one stage at most.
-All stages but the last keep the columns of documents.
+All stages but the last keep the columns of documents, whatever else those are called.
 """
 
 from __future__ import annotations
@@ -15,20 +15,24 @@ from murmur.llm.jobs import documents, tokenizer_file
 from murmur.session import new_run_dir, table_path
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """The documents as one column, with doc_id and text beside it: results then clash with no column of theirs."""
+    return docs.select(F.struct("*").alias("document"), "doc_id", "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without a text or without a letter.
 
     Where no document has a lang to learn from, all others stay.
     """
-    predicted = language.add_language(docs, language.fit(docs))
-    return predicted.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select(docs.columns)
+    predicted = language.add_language(set_apart(docs), language.fit(docs))
+    return predicted.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier of the labelled ones calls toxic."""
-    labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels, "doc_id"))
-    return toxicity.add_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    model = toxicity.fit(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    return toxicity.add_toxicity(set_apart(docs), model).where("predicted = 0").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,14 +44,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out of all but the first document that has them; other texts stay as they are."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(set_apart(docs))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    columns = [changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns]
+    return cut.select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of at most 2048 tokens: one row per piece."""
-    pieces = packing.tokenized_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Tokenize the documents and pack them into sequences of at most 2048 tokens: one row per piece, with its ids."""
+    pieces = packing.tokenized_pieces(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
     return packing.pack(pieces, packing.pieces_at_most(docs))
 
 
