@@ -24,6 +24,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 SAMPLE_PER_CLASS = 1500
 SAMPLE_WORDS = 10_000  # learned from a longer document, beginning at a place that its words decide
+SLAB_WORDS, SLAB_DOCS = 25_000, 200  # looked at together when scoring; this only bounds memory
 LEAST_STEPS = 450  # small samples are gone through more often
 FEWEST_DOCS = 12  # words in fewer training documents keep a neutral embedding
 
@@ -81,7 +82,7 @@ def raw_scores(model: ToxicityModel, responses: np.ndarray, docs: list[np.ndarra
     start = 0
     while start < len(docs):
         stop, size = start, 0
-        while stop < len(docs) and (stop == start or size + len(docs[stop]) < 100_000):
+        while stop < len(docs) and (stop == start or size + len(docs[stop]) < SLAB_WORDS):
             size += len(docs[stop])
             stop += 1
         lengths = np.array([len(d) + 2 for d in docs[start:stop]])
@@ -244,8 +245,11 @@ def add_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     def predict(texts: pd.Series) -> pd.Series:
         if not prepared:
             prepared.append(model.responses())
-        sums, languages = raw_scores(model, prepared[0], [word_rows(t) for t in texts])
-        return pd.Series(1 / (1 + np.exp(np.clip(model.thresholds[languages] - sums, -60, 60))))
+        scores = np.zeros(len(texts))
+        for at in range(0, len(texts), SLAB_DOCS):
+            sums, languages = raw_scores(model, prepared[0], [word_rows(t) for t in texts[at : at + SLAB_DOCS]])
+            scores[at : at + SLAB_DOCS] = 1 / (1 + np.exp(np.clip(model.thresholds[languages] - sums, -60, 60)))
+        return pd.Series(scores)
 
     score = F.pandas_udf(predict, "double")(F.col(f"`{text}`").cast("string"))
     return df.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
