@@ -7,17 +7,24 @@ All stages but the last keep the columns of documents, whatever else those are c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm import language, minhash, packing, repeats, toxicity
 from murmur.llm.jobs import documents, tokenizer_file
-from murmur.session import new_run_dir, table_path
+from murmur.session import new_run_dir, stored, table_path
 
 
 def set_apart(docs: DataFrame) -> DataFrame:
-    """The documents as one column, with doc_id and text beside it: results then clash with no column of theirs."""
-    return docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    """All columns but the text as one column, with doc_id and text beside it: results then clash with no column."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select(F.struct(*others).alias("document"), "doc_id", "text")
+
+
+def put_back(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` from documents set apart, with some of them changed."""
+    changed = {"text": F.col("text")} | changed
+    return found.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,13 +33,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Where no document has a lang to learn from, all others stay.
     """
     predicted = language.add_language(set_apart(docs), language.fit(docs))
-    return predicted.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select("document.*")
+    return put_back(predicted.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)), docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier of the labelled ones calls toxic."""
     model = toxicity.fit(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return toxicity.add_toxicity(set_apart(docs), model).where("predicted = 0").select("document.*")
+    return put_back(toxicity.add_toxicity(set_apart(docs), model).where("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,15 +53,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Take passages out of all but the first document that has them; other texts stay as they are."""
     cut = repeats.remove_repeats(set_apart(docs))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    columns = [changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns]
-    return cut.select(columns)
+    return put_back(cut, docs, text=text, n_chars=F.length(text).cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of at most 2048 tokens: one row per piece, with its ids."""
     pieces = packing.tokenized_pieces(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
-    return packing.pack(pieces, packing.pieces_at_most(docs))
+    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "token-pieces")
+    packed = packing.pack(pieces.drop("ids"), packing.pieces_at_most(docs))
+    return packed.join(pieces.select("number", "ids"), "number").drop("number")
 
 
 STAGES = [
