@@ -22,6 +22,29 @@ def window_column(ts: str, width: str = "1 minute", slide: str | None = None) ->
     return F.window(ts, width, slide)
 
 
+def seconds(duration: str) -> int | None:
+    """Length of a duration such as '5 minutes'; None for others, which have no fixed length or several parts."""
+    lengths = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+    number, _, unit = duration.strip().partition(" ")
+    length = lengths.get(unit.strip().removesuffix("s"))
+    return int(number) * length if length and number.isdecimal() else None
+
+
+def has_panes(width: str, slide: str | None) -> bool:
+    """True when windows are made of whole slides, so that counts per slide add up to counts per window."""
+    whole, part = seconds(width), seconds(slide or width)
+    return bool(whole and part and whole > part and whole % part == 0)
+
+
+def windows_of_panes(panes: DataFrame, keys: Sequence[str], width: str, slide: str) -> DataFrame:
+    """Add up the counts of panes (windows as long as ``slide``) to those of the sliding windows that hold them."""
+    return (
+        panes.groupBy(F.window("window_start", width, slide).alias("window"), *keys)
+        .agg(F.sum("n").alias("n"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, "n")
+    )
+
+
 def window_counts(
     df: DataFrame,
     keys: Sequence[str],
@@ -32,20 +55,19 @@ def window_counts(
 ) -> DataFrame:
     """Rows per (window, *keys): window_start, window_end, *keys, n.
 
-    Works on batch and streaming frames. With ``watermark`` set, a streaming
-    query may evict closed windows and drop rows that arrive too late.
+    Works on batch and streaming frames. In batch, sliding windows are added up from
+    counts per slide, so rows are not copied for each window that holds them. With
+    ``watermark`` set, a streaming query may evict closed windows and drop rows that
+    arrive too late.
     """
     if watermark is not None:
         df = df.withWatermark(ts, watermark)
+    if not df.isStreaming and has_panes(width, slide):
+        return windows_of_panes(window_counts(df, keys, ts, slide), keys, width, slide)
     return (
         df.groupBy(window_column(ts, width, slide).alias("window"), *keys)
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            *keys,
-            "n",
-        )
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, "n")
     )
 
 

@@ -2,51 +2,34 @@
 
 AUC is the Mann-Whitney statistic with ties counting one half, computed exactly
 and distributed: rows collapse to one row per distinct score, the distinct
-scores are cut into quantile ranges, each range is ordered by a window of its
-own, and the few range totals give the offsets. No step sorts all rows in one
-task, and nothing is binned.
+scores are summed up in order, range by range. The number of ranges grows with
+the distinct scores, no step sorts all rows in one task, and nothing is binned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.operators.order import ROWS_PER_RANGE, add_sum_before
 from murmur.session import work_dir
 
-AUC_RANGES = 64
 
-
-def exact_auc(df: DataFrame, label: str = "label", score: str = "score", ranges: int = AUC_RANGES,
-              weight: str | None = None) -> DataFrame:
+def exact_auc(df: DataFrame, label: str = "label", score: str = "score", weight: str | None = None,
+              per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """One row: n_pos, n_neg, auc (null when a class is missing).
 
-    ``weight`` names a column of row multiplicities (rows already counted).
+    ``weight`` names a column of row multiplicities (rows already counted). A task
+    orders about ``per_range`` distinct scores.
     """
     w = F.lit(1) if weight is None else F.col(weight)
     per_score = df.groupBy(F.col(score).alias("s")).agg(
         F.sum(F.when(F.col(label) == 1.0, w).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 0.0, w).otherwise(0)).cast("long").alias("neg"),
     )
-    fractions = [i / ranges for i in range(1, ranges)]
-    cuts_row = per_score.agg(F.percentile_approx("s", fractions, 10_000).alias("q")).first()
-    cuts = sorted(set(cuts_row["q"] or []))
-    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    ranged = per_score.withColumn(
-        "r", F.size(F.filter(cut_array, lambda c: c < F.col("s"))).cast("int")
-    )
-    below = Window.partitionBy("r").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    before = Window.orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("r").agg(F.sum("neg").alias("range_neg"))
-        .withColumn("neg_before", F.coalesce(F.sum("range_neg").over(before), F.lit(0)))
-        .select("r", "neg_before")
-    )
-    # offsets has at most `ranges` rows
-    joined = ranged.join(F.broadcast(offsets), "r")
-    u = F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg_below") + 0.5 * F.col("neg")))
-    return joined.agg(
+    ordered = add_sum_before(per_score, [F.col("s")], F.col("neg"), "neg_below", per_range)
+    u = F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")))
+    return ordered.agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), u.alias("u")
     ).select(
         "n_pos", "n_neg",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.text import capitalize_first, sentiment_label
+from murmur.operators.order import add_sum_before
 
 TOP_X = 10
 
@@ -68,8 +69,8 @@ def events_order() -> list:
 
 def events_ranked(event_counts: DataFrame) -> DataFrame:
     """Stored event totals by count descending, ties by type."""
-    ranked = event_counts.select("event_type", "count")
-    return _with_position(ranked, events_order()).select("position", "event_type", "count")
+    ranked = add_sum_before(event_counts.select("event_type", "count"), events_order(), F.lit(1), "before")
+    return ranked.select((F.col("before") + 1).cast("int").alias("position"), "event_type", "count")
 
 
 def event_series(event_counts: DataFrame) -> DataFrame:

@@ -117,6 +117,7 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the training side, evaluate on the test side, save (replacing)."""
     result = classifier.train(common.corpus(spark, tables_dir), PARAMS)
     classifier.save_model(result.model, model_path(spark, tables_dir))
+    result.prepared.unpersist()  # the metrics come from a stored table
     return result.metrics.select(
         F.lit(result.n_train).cast("long").alias("n_train"),
         F.lit(result.n_test).cast("long").alias("n_test"),

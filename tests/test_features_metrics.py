@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from murmur.operators import features
 from murmur.operators.metrics import binary_metrics, exact_auc
+from murmur.operators.order import add_sum_before
+from murmur.operators.serve import events_ranked
 
 
 def _docs(spark, texts):
@@ -81,7 +83,7 @@ def test_exact_auc_against_brute_force(spark):
     rng = random.Random(3)
     data = [(float(rng.random() < 0.45), round(rng.random(), 2)) for _ in range(700)]
     df = spark.createDataFrame(data, "label double, score double")
-    got = exact_auc(df, ranges=7).first()
+    got = exact_auc(df, per_range=7).first()
     assert abs(got.auc - _brute_auc(*zip(*data))) < 1e-12
 
 
@@ -102,3 +104,24 @@ def test_never_predicted_class_has_zero_precision(spark):
     r = binary_metrics(df).first()
     assert abs(r.weighted_precision - (2 / 3) * (2 / 3)) < 1e-12
     assert math.isclose(r.accuracy, 2 / 3)
+
+
+def test_sums_before_equal_a_sorted_table(spark):
+    rng = random.Random(2)
+    rows = [(k, rng.choice([None, rng.randrange(30)]), rng.randrange(-5, 9)) for k in range(500)]
+    table = spark.createDataFrame(rows, "id long, size int, `a.b` long")
+    order = [F.col("size").desc_nulls_last(), F.col("id")]
+    found = {r["id"]: r["before"] for r in add_sum_before(table, order, F.col("`a.b`"), "before", per_range=60).collect()}
+    total = 0
+    for k, size, value in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0])):
+        assert found[k] == total
+        total += value
+    assert add_sum_before(table.limit(0), order, F.lit(1), "before").count() == 0
+
+
+def test_ranked_events_need_no_single_task_window(spark):
+    table = spark.createDataFrame([("b", 3), ("a", 3), ("c", None), ("d", 9)], "event_type string, count long")
+    ranked = events_ranked(table)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    assert [r["event_type"] for r in ranked.orderBy("position").collect()] == ["d", "a", "b", "c"]
