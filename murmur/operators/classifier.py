@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
@@ -36,6 +37,7 @@ from murmur.operators.features import (
     vocabulary,
     with_label,
 )
+from murmur.operators.merge import DeltaLog
 from murmur.operators.metrics import binary_metrics, exact_auc
 
 log = logging.getLogger(__name__)
@@ -204,22 +206,48 @@ def load_or_train(spark: SparkSession, path: str, corpus: DataFrame,
     return result.model
 
 
-def score_texts(df: DataFrame, model: PipelineModel, text_col: str = "tweet") -> DataFrame:
+def score_texts(df: DataFrame, model: PipelineModel, text_col: str = "tweet",
+                score: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``probability`` and ``prediction`` for the compat-cleaned ``text_col``.
 
     Each distinct cleaned text is scored once and joined back, so ``df`` is read
     twice: store it first when it is costly. Rows with a null text get null scores
     and never reach the tokenizer; a hash of the row spreads them over the join's tasks.
+    ``score`` may add the scores to the distinct texts in place of the model, as ``RememberedScores`` does.
     """
     cleaned = df.withColumn("_clean", clean_text(text_col))
     texts = cleaned.where(F.col("_clean").isNotNull()).select(F.col("_clean").alias(TEXT_COL)).distinct()
-    scored = predict(model, texts).select(
+    scored = (score(texts) if score else predict(model, texts)).select(
         F.col(TEXT_COL).alias("_clean"), F.lit(0).cast("long").alias("_spread"), "probability", "prediction"
     )
     spread = F.when(F.col("_clean").isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("long"))
     return cleaned.withColumn("_spread", spread).join(scored, ["_clean", "_spread"], "left").drop("_clean", "_spread")
 
 
+class RememberedScores:
+    """Scores of the texts that a stream has met, kept in the shared folder ``root``.
+
+    Each text is scored once by each model, in the first batch that has it. A replayed batch looks up only what
+    earlier batches scored and writes its own scores again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, model: PipelineModel):
+        nothing = spark.createDataFrame([], "text_key string, probability double, prediction double")
+        self.model = model
+        self.log = DeltaLog(spark, f"{root}/{model.uid}", nothing, lambda rows: rows)  # no text comes twice
+
+    def of_batch(self, batch_id: int) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds probability and prediction to the distinct texts of one batch."""
+
+        def score(texts: DataFrame) -> DataFrame:
+            keyed = texts.withColumn("text_key", F.md5(F.col(TEXT_COL).cast("binary")))
+            unknown = keyed.join(self.log.read(before=batch_id), "text_key", "left_anti")
+            self.log.append(predict(self.model, unknown), batch_id)
+            return keyed.join(self.log.read(before=batch_id + 1), "text_key")
+
+        return score
+
+
 def coefficients(model: PipelineModel) -> tuple[list[str], list[float], float]:
     """Vocabulary terms, their logistic-regression weights and the intercept."""
     vectorizer = model.stages[1]

@@ -1,15 +1,18 @@
 """Streaming jobs: late rows per profile, stream equals batch, restart and replay."""
 
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from murmur.operators import counts, decode
+from murmur.operators import classifier, counts, decode
 from murmur.operators.merge import ACCUMULATE, merge_counts
 from murmur.plans import common
 from murmur.sources.messages import read_messages
 from murmur.streaming import jobs
+from murmur.streaming.replays import BLOCK_OFFSETS, new_offsets
 from tests.streamkit import event, rows, split_table, text_view, write_batches
 
 B = 1604325240  # 2020-11-02 13:54:00 UTC
@@ -154,15 +157,11 @@ def test_quarantine_stream_equals_batch(spark, sf001, log_files, scratch):
 
 @pytest.fixture(scope="module")
 def small_model(spark, sf0001):
-    from murmur.operators import classifier
-
     corpus = common.corpus(spark, sf0001)
     return classifier.train(corpus, classifier.TrainParams(max_iter=10)).model
 
 
 def test_tweet_views_stream_equals_batch(spark, sf001, log_files, scratch, small_model):
-    from murmur.operators import classifier
-
     _, parts = log_files
     src = os.path.join(scratch, "src")
     write_batches(src, parts[:3])
@@ -198,8 +197,6 @@ def test_streams_equal_batch_on_out_of_order_log(spark, data_root, scratch, smal
     q, store = jobs.start_window_counts(spark, _stream(spark, src), "text", jobs.StreamPaths(f"{scratch}/text"),
                                         trigger=DRAIN, model=small_model)
     _run(q)
-    from murmur.operators import classifier
-
     want = classifier.score_texts(
         counts.window_counts(decode.decode_text_views(common.messages(spark, odd)), ["tweet_id", "tweet"]),
         small_model, "tweet").drop("probability")
@@ -220,3 +217,66 @@ def test_compat_profile_replaces_instead_of_adding(spark, scratch):
     # complete mode re-emits 2, 3, 4 and 5 views for the key; the stored total is 5, not 14
     assert _by_window(store.latest()) == {"13:54": 4, "14:04": 1}
     assert sum(r.n for r in store.latest().collect()) == 5
+
+
+def test_offsets_are_remembered_as_intervals():
+    rng = random.Random(6)
+    for _ in range(200):
+        seen, known = np.empty((0, 2), np.int64), set()
+        for _ in range(rng.randrange(1, 12)):
+            offsets = [rng.randrange(60) for _ in range(rng.randrange(0, 15))]
+            places, seen = new_offsets(seen, np.array(offsets, np.int64))
+            fresh = [k for k, o in enumerate(offsets) if o not in known and o not in offsets[:k]]
+            known |= set(offsets)
+            assert places.tolist() == fresh
+            assert {o for first, last in seen for o in range(first, last + 1)} == known
+            assert len(seen) == sum(o - 1 not in known for o in known)
+
+
+def test_copies_in_any_batch_are_dropped_and_ids_keep_all_digits(spark, scratch):
+    src, big = os.path.join(scratch, "src"), 2**62 + 1
+    late = BLOCK_OFFSETS + 3
+    # made up: a broken record, and milliseconds sent as seconds
+    bad, ahead = text_view(4, 1, B) | {"value": b"{"}, text_view(0, 5, B)
+    ahead["value"] = ahead["value"].replace(b"%d" % B, b"%d" % (B * 1000))
+    write_batches(src, [[text_view(2, big, B), text_view(2, big, B), ahead],
+                        [text_view(1, big, B, None), text_view(2, big, B), text_view(late, 7, B), bad],
+                        [ahead, text_view(late, 7, B), bad, text_view(2, big, B, partition=1)]])
+    kept = jobs.tracking_records(_stream(spark, src))
+    q = jobs.debug_sink(kept, "append", "memory", "kept_records", f"{scratch}/cp", DRAIN)
+    _run(q)
+    expected = decode.decode_records(read_messages(spark, src)).distinct()
+    assert rows(spark.table("kept_records")) == rows(expected) and expected.count() == 6
+
+
+def test_each_text_is_scored_once_by_each_model(spark, scratch, small_model):
+    src, paths = os.path.join(scratch, "src"), jobs.StreamPaths(f"{scratch}/job")
+    write_batches(src, [[text_view(0, 1, B, "so good"), text_view(1, 2, B, "so bad")],
+                        [text_view(2, 3, B, "so good"), text_view(3, 4, B, "fine"), text_view(4, 5, B, None)]])
+    q, store = jobs.start_window_counts(spark, _stream(spark, src), "text", paths, trigger=DRAIN, model=small_model)
+    _run(q)
+    scores = classifier.RememberedScores(spark, paths.scores, small_model)
+    assert [spark.read.parquet(scores.log.path(v)).count() for v in scores.log.versions()] == [2, 1]
+    found = {r["tweet_id"]: r["prediction"] for r in store.latest().collect()}
+    assert found[1] == found[3] is not None and found[5] is None
+    other = small_model.copy()
+    other.uid = "another-model"
+    assert classifier.RememberedScores(spark, paths.scores, other).log.read().isEmpty()
+
+
+def test_changed_rows_hide_older_ones_before_and_after_compaction(spark, scratch):
+    schema = jobs.window_count_schema(jobs.EVENT_KEYS)
+    store = jobs.WindowCounts(spark, f"{scratch}/store", schema, ["event_type"])
+    store.compact_every, expected = 3, {}
+    for batch in range(8):
+        changed = {(day, "a"): 10 * batch + day for day in {0, batch % 4}}
+        expected |= changed
+        values = ", ".join(f"({B + 86400 * day}, '{kind}', {n})" for (day, kind), n in changed.items())
+        new = spark.sql(f"SELECT timestamp_seconds(t) AS window_start, timestamp_seconds(t + 60) AS window_end, "
+                        f"event_type, CAST(n AS long) AS n FROM VALUES {values} AS v(t, event_type, n)")
+        for _ in range(1 + batch % 2):  # a replay changes nothing
+            store.append(new, batch)
+        assert spark.read.parquet(store.path(batch)).count() == len(changed)
+        found = {((r["window_start"].timestamp() - B) // 86400, r["event_type"]): r["n"] for r in store.latest().collect()}
+        assert found == expected
+    assert store.table.versions() == [2, 5]
