@@ -32,10 +32,12 @@ SPAN = WINDOW - PREFIX + 1  # prefixes in a window
 GROUP_WINDOWS = 2_000_000
 SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 4000
 HASH_BYTES = 6
-SLICE_BYTES = 4_000_000  # of text looked at together; this bounds memory and never changes the result
+SLICE_BYTES = 8_000_000  # of text looked at together; this bounds memory and never changes the result
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-RUNS = "area int, prefix long, doc_id long, start long, windows int, repeated int, hashes binary"
+RUNS = "area int, prefix long, doc_id long, place long, hashes binary"
+# place holds the run's first word, its number of windows and a bit for each of them that is repeated.
+WINDOWS_AT, START_AT = SPAN, SPAN + SPAN.bit_length()
 
 
 @dataclass
@@ -128,9 +130,7 @@ def runs_of_batch(doc_ids: np.ndarray, texts: list[str | None], dealing: Dealing
             pa.array(area.astype(np.int32)),
             pa.array(prefix.view(np.int64)),
             pa.array(doc_ids[owner[starts]]),
-            pa.array(inside[starts] - first_word[owner[starts]]),
-            pa.array(sizes.astype(np.int32)),
-            pa.array(mask.astype(np.int32)),
+            pa.array(inside[starts] - first_word[owner[starts]] << START_AT | sizes << WINDOWS_AT | mask),
             pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(sent)]),
         ],
         names=[c.split()[0] for c in RUNS.split(", ")],
@@ -171,7 +171,8 @@ def deal(docs: DataFrame) -> Dealing:
 
 def settle(batch: pd.DataFrame, seen: pd.DataFrame | None) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Mark repeated windows in rows ordered by (prefix, doc_id); ``seen`` has the nodes of the last open prefix."""
-    sizes, masks = batch["windows"].to_numpy(np.int64), batch["repeated"].to_numpy(np.int64)
+    place = batch["place"].to_numpy(np.int64)
+    sizes, masks = place >> WINDOWS_AT & (1 << START_AT - WINDOWS_AT) - 1, place & (1 << WINDOWS_AT) - 1
     row = np.repeat(np.arange(len(batch)), sizes)
     bit = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     open_bits = (masks[row] >> bit & 1) == 0
@@ -190,7 +191,7 @@ def settle(batch: pd.DataFrame, seen: pd.DataFrame | None) -> tuple[pd.DataFrame
     repeated = first[len(known) - len(nodes) :] < nodes["doc_id"].to_numpy()
     masks = masks + np.bincount(row, np.where(repeated, 1 << bit, 0), minlength=len(batch)).astype(np.int64)
     last = known[known["prefix"] == batch["prefix"].iloc[-1]]
-    marked = batch[["doc_id", "start"]].assign(repeated=masks.astype(np.int32))[masks > 0]
+    marked = batch[["doc_id"]].assign(start=place >> START_AT, repeated=masks.astype(np.int32))[masks > 0]
     return marked, last.drop_duplicates(["prefix", "hash"])
 
 
