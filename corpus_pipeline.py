@@ -7,6 +7,9 @@ All stages but the last keep the columns of documents, whatever else those are c
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,23 @@ from murmur.llm.jobs import documents, tokenizer_file
 from murmur.session import new_run_dir, stored, table_path
 
 
+DOCUMENTS_PER_BATCH = 2000
+
+
+def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable:
+    """Let a stage hand ``DOCUMENTS_PER_BATCH`` documents at a time to its Python workers, in place of the session's setting.
+
+    Documents are long, so Spark's usual 10,000 rows would take much memory.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def set_apart(docs: DataFrame) -> DataFrame:
     """All columns but the text as one column, with doc_id and text beside it: results then clash with no column."""
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
@@ -27,6 +47,7 @@ def put_back(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     return found.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without a text or without a letter.
 
@@ -36,12 +57,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return put_back(predicted.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)), docs)
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier of the labelled ones calls toxic."""
     model = toxicity.fit(docs, spark.read.parquet(table_path(sf_dir, "labels")))
     return put_back(toxicity.add_toxicity(set_apart(docs), model).where("predicted = 0"), docs)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and all without an id."""
     groups = minhash.near_duplicates(docs, new_run_dir(spark, "near-duplicates"))
@@ -49,6 +72,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out of all but the first document that has them; other texts stay as they are."""
     cut = repeats.remove_repeats(set_apart(docs))
@@ -56,6 +80,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return put_back(cut, docs, text=text, n_chars=F.length(text).cast("long"))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of at most 2048 tokens: one row per piece, with its ids."""
     pieces = packing.tokenized_pieces(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
