@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from murmur.functions.text import clean_text, sentiment_label, tokenize
+from murmur.functions.text import clean_text, sentiment_label
 from murmur.operators import classifier, counts, decode, features, serve, trends
 from murmur.operators.merge import VersionedTable
 from murmur.operators.metrics import binary_metrics
