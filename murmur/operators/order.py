@@ -16,15 +16,21 @@ from murmur.session import stored
 ROWS_PER_RANGE = 1_000_000
 
 
+def deal_ranges(df: DataFrame, order: list[Column], per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``_range``, the number of the range of ``order`` that a row is in, and store the rows.
+
+    A range has about ``per_range`` rows, and rows equal in ``order`` share one. Every later step sees the same ranges.
+    """
+    ranges = max(1, -(-df.count() // per_range))
+    return stored(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()), "ordered")
+
+
 def add_sum_before(df: DataFrame, order: list[Column], value: Column, name: str, per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``name``: the sum of the integer ``value`` over all rows that come earlier in ``order``.
 
-    The order should tell all rows apart: rows equal in it share a range, in any order. A range has about
-    ``per_range`` rows. The dealt rows are stored once, so that every later step sees the same ranges.
+    The order should tell all rows apart: rows equal in it come in any order.
     """
-    ranges = max(1, -(-df.count() // per_range))
-    dealt = df.withColumn("_value", value.cast("long")).repartitionByRange(ranges, *order)
-    dealt = stored(dealt.withColumn("_range", F.spark_partition_id()), "ordered")
+    dealt = deal_ranges(df.withColumn("_value", value.cast("long")), order, per_range)
     totals = sorted(dealt.groupBy("_range").agg(F.sum("_value")).collect())
     before = accumulate((total or 0 for _, total in totals), initial=0)
     offsets = df.sparkSession.createDataFrame([(r, b) for (r, _), b in zip(totals, before)], "_range int, _before long")

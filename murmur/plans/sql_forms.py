@@ -295,6 +295,24 @@ totals AS (SELECT tweet_id, count(*) AS views FROM views GROUP BY tweet_id)
 SELECT d.author, count(*) AS n_texts, count(t.views) AS n_viewed, coalesce(sum(t.views), 0)::BIGINT AS views
 FROM tweets d LEFT JOIN totals t USING (tweet_id) GROUP BY d.author"""
 
+TEXT_INTERACTIONS_SQL = "WITH" + _TEXT_VIEWS + _EVENTS.removeprefix(_RECORDS) + """,
+arrivals AS (
+  SELECT topic, partition, "offset", any_value("timestamp") AS arrival FROM messages GROUP BY topic, partition, "offset"
+),
+seen AS (
+  SELECT tweet_id, epoch, arrival FROM views JOIN arrivals USING (partition, "offset") WHERE topic = 'tracking-tweets'
+),
+sent AS (
+  SELECT partition, "offset", event_type, epoch, arrival
+  FROM events JOIN arrivals USING (partition, "offset") WHERE topic = 'tracking-events'
+),
+owned AS (
+  SELECT e.event_type, first(s.tweet_id ORDER BY s.arrival DESC, s.tweet_id) AS tweet_id
+  FROM sent e LEFT JOIN seen s ON s.epoch = e.epoch AND s.arrival <= e.arrival
+  GROUP BY e.partition, e."offset", e.event_type
+)
+SELECT tweet_id, event_type, count(*) AS n FROM owned GROUP BY tweet_id, event_type"""
+
 # Name of each job -> the SQL form stating its result.
 SQL_FORMS = {
     "decode_text_views": DECODE_TEXT_VIEWS_SQL,
@@ -330,4 +348,5 @@ SQL_FORMS = {
     "tfidf_weights": TFIDF_WEIGHTS_SQL,
     "binary_metrics_fixed_scores": BINARY_METRICS_FIXED_SCORES_SQL,
     "author_view_totals": AUTHOR_VIEW_TOTALS_SQL,
+    "text_interactions": TEXT_INTERACTIONS_SQL,
 }

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from murmur.plans import batch, models
+from murmur.plans import batch, insights, models
 from murmur.plans.sql_forms import QUARANTINE_KEYS_SQL, SQL_FORMS
 
 TABLES = ("messages", "corpus", "tweets", "popular", "event_counts")
 
 
 def _job(name):
-    for module in (batch, models):
+    for module in (batch, insights, models):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
