@@ -2,7 +2,8 @@
 
 A rolling hash runs over every three consecutive words. Of each four consecutive hashes the
 smallest is chosen, the rightmost of equal ones, and kept with its position. Any six words that
-two texts share therefore put at least one equal hash into both fingerprints.
+two texts share therefore put at least one equal hash into both fingerprints. In scripts that put no
+blanks between words, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from murmur.llm.components import stored
 
 POSITION_BITS = 28
 BUCKET_DOCS = 1024
+UNSPACED = "[\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}\\p{IsTibetan}]"
 
 
 def rotate(value: Column, bits: int) -> Column:
@@ -41,7 +43,8 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     column of its own, so that no step is computed more than once.
     """
     kept, last = df.columns, F.lit((1 << POSITION_BITS) - 1)
-    words = F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "")
+    spaced = F.when(F.col(text).rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.col(text))
+    words = F.filter(F.split(spaced, "[ \\t-\\r]+"), lambda w: w != "")
 
     def gram(first: Column, place: Column) -> Column:
         second, third = (F.coalesce(F.get("_hashes", place + k), F.lit(0)) for k in (1, 2))

@@ -171,6 +171,14 @@ def test_edited_texts_take_their_end_from_the_next_document(spark):
         assert 0 <= row["near_next"] <= 1 and 0 <= row["near_edited"] <= 1
 
 
+def test_texts_without_blanks_are_recognised(spark):
+    rng = random.Random(4)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(400)) for _ in range(3)]  # made-up Chinese
+    docs = table(spark, [*texts, "ordinary words", "カタカナとไทย mixed"])
+    for row in winnowing.compare_with_edits(docs, new_run_dir(spark, "test-unspaced")).where("doc_id < 3").collect():
+        assert row["near_edited"] > 0.5 and row["near_next"] < 0.1
+
+
 def test_large_batches_are_read_in_slices_of_bounded_size():
     texts = ["word " * 500] * 10_000 + [None, "", "long " * 2_000_000, "end"]
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
