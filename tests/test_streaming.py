@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from murmur.operators import classifier, counts, decode
 from murmur.operators.merge import ACCUMULATE, merge_counts
 from murmur.plans import common
+from murmur.schemas import POPULAR_SCHEMA, TWEET_SCHEMA
 from murmur.sources.messages import read_messages
 from murmur.streaming import jobs
 from murmur.streaming.replays import BLOCK_OFFSETS, new_offsets
@@ -280,3 +281,16 @@ def test_changed_rows_hide_older_ones_before_and_after_compaction(spark, scratch
         found = {((r["window_start"].timestamp() - B) // 86400, r["event_type"]): r["n"] for r in store.latest().collect()}
         assert found == expected
     assert store.table.versions() == [2, 5]
+
+
+def test_stream_keeps_the_list_of_most_viewed_texts(spark, scratch, small_model):
+    source = os.path.join(scratch, "src")
+    write_batches(source, [[text_view(0, 1, 1772412127), text_view(1, 2, 1772412127)], [text_view(2, 2, 1772412130)]])
+    tweets = spark.createDataFrame([(i, "x", f"author{i % 3}", None) for i in (1, 2, 3)], TWEET_SCHEMA)
+    stored = spark.createDataFrame([(3, False, 1)], POPULAR_SCHEMA)
+    query, store = jobs.start_tweet_views(spark, _stream(spark, source), stored, small_model, jobs.StreamPaths(f"{scratch}/job"),
+                                          DRAIN, tweets=tweets)
+    _run(query)
+    found = jobs.top_texts(store, tweets).latest().orderBy("position").collect()
+    assert [(r.tweet_id, r["count"]) for r in found] == [(2, 2), (3, 1), (1, 1)]
+    assert store._committed("top") == [0, 1]
