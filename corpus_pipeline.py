@@ -18,18 +18,19 @@ from murmur.llm.jobs import documents, tokenizer_file
 from murmur.session import new_run_dir, stored, table_path
 
 
-DOCUMENTS_PER_BATCH = 2000
+DOCUMENTS_PER_BATCH, BYTES_PER_BATCH = 2000, 8_000_000
 
 
 def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable:
-    """Let a stage hand ``DOCUMENTS_PER_BATCH`` documents at a time to its Python workers, in place of the session's setting.
+    """Let a stage hand few documents at a time to its Python workers, in place of the session's settings.
 
-    Documents are long, so Spark's usual 10,000 rows would take much memory.
+    Documents are long, so Spark's usual 10,000 rows or 64 MB would take much memory. A single longer text is a batch of its own.
     """
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
         return stage(spark, docs, sf_dir)
 
     return run_stage
