@@ -62,6 +62,17 @@ def test_toxic_words_are_learned_anywhere_in_a_text(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    # 225 made-up insults, each in so few documents that a part of them would not teach it
+    insults = ["".join(random.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(225)]
+    rows = [(k, f"{texts_of('aa', 1, 12)[0]} {insults[k // 2 % 225] if k % 2 else ''}", "aa", k % 2) for k in range(2 * 225 * 16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    unseen = [(toxic, f"{texts_of('aa', 1, 12)[0]} {word if toxic else ''}") for word in insults for toxic in (0, 1)]
+    found = toxicity.add_toxicity(spark.createDataFrame(unseen, "toxic int, text string"), model)
+    assert found.where("toxic = predicted").count() > 0.95 * len(unseen)
+
+
 @pytest.mark.parametrize("toxic", [0, 1, None])
 def test_labels_of_one_class_give_every_text_that_class(spark, tmp_path, toxic):
     docs = spark.createDataFrame(list(enumerate(texts_of("aa", 60) + [None, "other words"])), "doc_id long, text string")
@@ -192,7 +203,7 @@ def test_shingles_are_the_distinct_runs_of_words(width):
 
 
 def test_toxicity_is_learned_from_long_texts_too(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "SAMPLE_WORDS", 40)
+    monkeypatch.setattr(toxicity, "SLAB_WORDS", 40)
     texts = [" ".join(f"w{random.randrange(99)}" if j % 9 or k % 2 == 0 else "grubface" for j in range(200)) for k in range(300)]
     docs = spark.createDataFrame([(k, t, "aa", k % 2) for k, t in enumerate(texts)], "doc_id long, text string, lang string, toxic int")
     found = toxicity.add_toxicity(docs, toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic")))
