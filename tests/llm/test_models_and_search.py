@@ -1,8 +1,10 @@
 import math
+import os
 import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,14 @@ def test_toxicity_is_learned_from_every_labelled_document(spark):
     assert found.where("toxic = predicted").count() > 0.95 * len(unseen)
 
 
+def test_toxicity_is_learned_in_the_processes_that_score(spark):
+    # a second set of Python processes beside them would double what an executor holds
+    rows = spark.range(1).coalesce(1)
+    parent = F.pandas_udf(lambda ids: pd.Series([os.getppid()] * len(ids)), "long")
+    learning = toxicity.summed(rows, lambda number, rows: np.full(toxicity.STRETCHES, os.getppid()))
+    assert set(learning) == {rows.select(parent("id")).first()[0]}
+
+
 @pytest.mark.parametrize("toxic", [0, 1, None])
 def test_labels_of_one_class_give_every_text_that_class(spark, tmp_path, toxic):
     docs = spark.createDataFrame(list(enumerate(texts_of("aa", 60) + [None, "other words"])), "doc_id long, text string")
