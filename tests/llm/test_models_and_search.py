@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from murmur.llm import hamming, language, minhash, scoring, toxicity
-from murmur.session import new_run_dir
+from murmur.session import new_run_dir, stored_for_now, work_dir
 
 # all texts, labels and insults here are made up for the tests
 random.seed(9)
@@ -75,6 +75,16 @@ def test_toxicity_is_learned_from_every_labelled_document(spark):
     assert found.where("toxic = predicted").count() > 0.95 * len(unseen)
 
 
+def test_learning_toxicity_leaves_no_examples_on_disk(spark):
+    docs = spark.createDataFrame([(k, f"text {k}", "aa", k % 2) for k in range(20)], "doc_id long, text string, lang string, toxic int")
+    folder = os.path.join(work_dir(spark), "toxicity-examples")
+    with stored_for_now(docs, "toxicity-examples") as other:
+        before = os.listdir(folder)
+        toxicity.fit(docs, docs, rounds=1)
+        assert os.listdir(folder) == before and other.count() == 20
+    assert len(os.listdir(folder)) == len(before) - 1
+
+
 def test_toxicity_is_learned_in_the_processes_that_score(spark):
     # a second set of Python processes beside them would double what an executor holds
     rows = spark.range(1).coalesce(1)
